@@ -114,3 +114,28 @@ def corpus_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> D
             F.coalesce("triangles", zero).alias("triangles"),
         )
     )
+
+
+def corpus_distinct_vertices_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct endpoints per graph from one HLL sketch pass.
+
+    Sketches merge across partitions, so a graph is never gathered into one
+    task.  With ``lg_k = 16`` the relative standard error is about 0.4% and small
+    graphs stay in the sketch's exact coupon modes."""
+    ends = _pairs(spark, root).select("graph_id", F.explode(F.array("src", "dst")).alias("id"))
+    sketch = F.hll_sketch_agg("id", lg_k)
+    return ends.groupBy("graph_id").agg(F.hll_sketch_estimate(sketch).alias("vertices_est"))
+
+
+def corpus_top_hubs_approx(spark: SparkSession, root: str, k: int = 10, tracked: int = 10000) -> DataFrame:
+    """Up to ``k`` vertices per graph with the highest estimated in-degree, from
+    one frequent-items sketch pass (``approx_top_k``; count error a small
+    fraction of the graph's edges)."""
+    top = F.expr(f"approx_top_k(dst, {int(k)}, {int(tracked)})")
+    return (
+        _pairs(spark, root)
+        .groupBy("graph_id")
+        .agg(top.alias("top"))
+        .select("graph_id", F.explode("top").alias("t"))
+        .select("graph_id", F.col("t.item").alias("id"), F.col("t.count").cast("bigint").alias("in_degree_est"))
+    )

@@ -95,3 +95,34 @@ def test_triangles_independent_of_partitioning(spark):
     a = M.triangle_total(edges).collect()
     b = M.triangle_total(edges.repartition(3)).collect()
     assert sorted(a) == sorted(b)
+
+
+@pytest.mark.parametrize("ds", ["sf0.01", "odd"])
+def test_distinct_vertices_estimate(spark, ds):
+    root = dataset(ds)
+    exact = run_duckdb(root, S.CORPUS_COUNTS_SQL).set_index("graph_id").vertices
+    est = P.corpus_distinct_vertices_approx(spark, root).toPandas().set_index("graph_id").vertices_est
+    assert set(est.index) == set(exact.index)
+    for g, n in exact.items():
+        if n < 1000:
+            assert est[g] == n, g
+        else:
+            assert abs(est[g] - n) <= 0.05 * n, g
+
+
+@pytest.mark.parametrize("ds", ["sf0.01", "odd"])
+def test_top_hubs_estimate(spark, ds):
+    root = dataset(ds)
+    deg = run_duckdb(root, "WITH " + S.PARSED_LINES_CTE + " SELECT graph_id, dst AS id, count(*) AS d FROM edges GROUP BY ALL")
+    edges = run_duckdb(root, S.CORPUS_COUNTS_SQL).set_index("graph_id").edges
+    hubs = P.corpus_top_hubs_approx(spark, root).toPandas()
+    true = {(g, i): d for g, i, d in deg.itertuples(index=False)}
+    for g, group in deg.groupby("graph_id"):
+        got = hubs[hubs.graph_id == g]
+        assert 0 < len(got) <= 10
+        for r in got.itertuples():
+            assert abs(r.in_degree_est - true[(g, r.id)]) <= 0.001 * edges[g]
+        top = group.nlargest(10, "d", keep="all")
+        tenth = group.d.nlargest(10).min()
+        must = top[(top.d > 0.01 * edges[g]) & (top.d > tenth)]
+        assert set(must.id) <= set(got.id), g
