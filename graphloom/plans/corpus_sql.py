@@ -138,3 +138,6 @@ SELECT DISTINCT ON (file_path, line_no) file_path, line_no, replace(line, chr(9)
 EDGE_LIST_EXPORT_SQL = (
     "WITH " + PARSED_LINES_CTE + "SELECT graph_id, line_no, src::VARCHAR || ' ' || dst::VARCHAR AS line FROM edges"
 )
+
+# The running counts of the streaming load converge to the batch counts.
+CORPUS_STREAM_COUNTS_SQL = "SELECT graph_id, vertices, edges FROM (" + CORPUS_COUNTS_SQL + ")"

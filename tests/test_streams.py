@@ -16,7 +16,7 @@ CASES = {
     "edge_lines": (
         J.start_corpus_counts,
         J.current_corpus_counts,
-        "SELECT graph_id, vertices, edges FROM (" + corpus_sql.CORPUS_COUNTS_SQL + ")",
+        corpus_sql.CORPUS_STREAM_COUNTS_SQL,
     ),
     "link_lines": (J.start_link_indegree, J.current_link_indegree, links_sql.LINK_IN_DEGREE_SQL),
     "triple_lines": (J.start_triple_interactions, J.current_triple_interactions, triples_sql.INTERACTION_PAIRS_SQL),
