@@ -144,7 +144,7 @@ def remove_contamination(
     hit = found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.first("hits").alias("_hits"), (F.first("n_hit") * 100 > F.first("n_words") * max_hit_percent).alias("_drop")
     )
-    joined = docs.join(hit, (docs[id_col] == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
+    joined = docs.join(hit, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(_WORD_AND_GAP), F.lit(1))
     left = F.filter(pieces, lambda _, i: ~F.exists("_hits", lambda r: (r["first"] <= i) & (i <= r["last"])))
     lead = F.regexp_extract(F.col(text_col), "^" + _SEPARATORS, 0)

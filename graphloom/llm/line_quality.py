@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -33,6 +34,7 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _BOILERPLATE_WORDS = 25
+_LITTER = b"#*$%&<>|~^=_!?"
 _LITTERED = re.compile(rb"[#*$%&<>|~^=_]{2,}$|!{2,}$|\?{2,}$")
 
 _COLUMNS = [
@@ -65,7 +67,8 @@ def line_failure(line: bytes) -> str | None:
     separators = sum(map(words.count, _SEPARATOR))
     if separators >= 3 and 6 * separators >= n:
         return "navigation"
-    if 3 * sum(1 for w in words if _LITTERED.search(w)) >= n:
+    litter = len(line) - len(line.translate(None, _LITTER))
+    if 3 * litter >= 2 * n and 3 * sum(1 for w in words if _LITTERED.search(w)) >= n:
         return "punctuation"
     if n >= 8 and 2 * sum(map(bytes.__eq__, words, words[1:])) >= n:
         return "stutter"
@@ -108,21 +111,28 @@ def judge(text: str | None, max_lost_percent: int = MAX_LOST_PERCENT) -> tuple:
 
 
 def clean_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost_percent: int = MAX_LOST_PERCENT
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_lost_percent: int = MAX_LOST_PERCENT,
+    carry_row: bool = False,
 ) -> DataFrame:
     """One row per document: ``id_col``, the base statistics, ``base_failed``, ``kept``,
     ``lost_words`` (words in removed lines) and ``clean_text`` (the lines that passed).
 
-    Runs in one pass without a shuffle.  Repeated rows each get a result; other
-    columns of ``docs`` are not read.
+    Runs in one pass without a shuffle.  Repeated rows each get a result.  With ``carry_row`` the
+    rest of the input row comes along as the struct ``row``; otherwise other columns are not read.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    read = docs.select(id_col, text_col, *([F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row")] if carry_row else []))
+    given = [c for c in read.columns if c != text_col]
+    schema = ", ".join(f"`{c}` {read.schema[c].dataType.simpleString()}" for c in given)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [judge(t, max_lost_percent) for t in batch.column(1).to_pylist()]
             columns = list(zip(*rows)) if rows else [()] * len(_COLUMNS)
             arrays = [pa.array(c, kind) for c, (_, kind) in zip(columns, _COLUMNS)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [id_col, *(n for n, _ in _COLUMNS)])
+            carried = [batch.column(0), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays([*carried, *arrays], [*given, *(n for n, _ in _COLUMNS)])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, {_SCHEMA}")
+    return read.mapInArrow(run, f"{schema}, {_SCHEMA}")
