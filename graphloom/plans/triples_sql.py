@@ -1,6 +1,15 @@
 """Reference SQL (DuckDB dialect) for the RDF dump jobs in ``graphloom.plans.triples``."""
 
-from graphloom.sources.triples import STATEMENT
+# The statement grammar, written out for SQL: quotes are doubled.
+_IRI = r'<(?:[^<>"{}|^`\\\x00-\x20]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>'
+_BLANK = r"_:[\pL\pN_:](?:[\pL\pN_:.\-]*[\pL\pN_:\-])?"
+_LITERAL = (
+    r'''"(?:[^"\\\n\r]|\\[tbnrf"''\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*"'''
+    + r"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^" + _IRI + ")?"
+)
+STATEMENT = (
+    f"^({_IRI}|{_BLANK})[ \\t]*({_IRI})[ \\t]*({_IRI}|{_BLANK}|{_LITERAL})(?:[ \\t]*({_IRI}))?[ \\t]*\\.\\z"
+)
 
 # Parsed statement lines and the interaction star over the statement set.
 PARSED_TRIPLES_CTE = (
