@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,16 +31,16 @@ def write_increments(
     stream: DataFrame,
     out: str,
     checkpoint: str,
-    increment: Callable[[DataFrame], dict[str, DataFrame]],
+    increment: Callable[[DataFrame, int], dict[str, DataFrame]],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Starts a query whose batches write ``increment(batch)`` parts: each named
+    """Starts a query whose batches write ``increment(batch, id)`` parts: each named
     DataFrame goes to ``<out>/<name>/batch=<id>`` (overwritten on replay)."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for name, df in increment(batch).items():
+            for name, df in increment(batch, batch_id).items():
                 df.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
@@ -53,11 +54,18 @@ def write_increments(
     )
 
 
-def read_increments(spark: SparkSession, out: str, name: str, schema: StructType) -> DataFrame:
-    """All written increments of one part (empty with ``schema`` when none yet)."""
+def read_increments(
+    spark: SparkSession, out: str, name: str, schema: StructType, before: int | None = None
+) -> DataFrame:
+    """All written increments of one part (empty with ``schema`` when none yet), or those
+    of batches earlier than ``before``: a batch that is replayed must not read what it
+    wrote the first time, as it replaces those files."""
     try:
-        return spark.read.schema(schema).parquet(f"{out}/{name}").select(*schema.fieldNames())
+        found = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())]) if before is not None else schema).parquet(f"{out}/{name}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        found = found.where(F.col("batch") < before)
+    return found.select(*schema.fieldNames())

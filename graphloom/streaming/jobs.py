@@ -58,7 +58,7 @@ def start_corpus_counts(
     lines = read_stream(spark, source, EDGE_LINES, max_files_per_trigger)
     classified = C.classify_lines(C.graph_lines(lines))
 
-    def edge_part(batch: DataFrame) -> dict[str, DataFrame]:
+    def edge_part(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         edges = batch.filter(F.col("status") == "edge")
         bad = batch.filter(F.col("status").isin("fields", "number")).select(
             "graph_id", "line_no", "line", F.col("status").alias("reason")
@@ -77,7 +77,7 @@ def start_corpus_counts(
 
     return [
         write_increments(classified, f"{out}/lines", f"{checkpoint}/lines", edge_part),
-        write_increments(ends, f"{out}/ends", f"{checkpoint}/ends", lambda b: {"vertices": _counts(b, "graph_id")}),
+        write_increments(ends, f"{out}/ends", f"{checkpoint}/ends", lambda b, _: {"vertices": _counts(b, "graph_id")}),
     ]
 
 
@@ -105,7 +105,7 @@ def start_link_indegree(
 ) -> list[StreamingQuery]:
     lines = read_stream(spark, source, DUMP_LINES, max_files_per_trigger).dropDuplicates(["dump_file", "line_no"])
     pairs = L.uri_pairs(lines)
-    return [write_increments(pairs, out, checkpoint, lambda b: {"in_degree": _counts(b, "dst_uri")})]
+    return [write_increments(pairs, out, checkpoint, lambda b, _: {"in_degree": _counts(b, "dst_uri")})]
 
 
 def current_link_indegree(spark: SparkSession, out: str) -> DataFrame:
@@ -132,9 +132,9 @@ def start_triple_interactions(
     )
     stmts = R.parse_triples(lines).select("s", "p", "o").filter(wanted).dropDuplicates(["s", "p", "o"])
 
-    def pairs_part(batch: DataFrame) -> dict[str, DataFrame]:
+    def pairs_part(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         takes_part = F.col("p") == vocab.ph("interactor-in")
-        every = read_increments(batch.sparkSession, out, "statements", _STMT).unionByName(batch)
+        every = read_increments(batch.sparkSession, out, "statements", _STMT, before=batch_id).unionByName(batch)
         part = every.filter(takes_part)
         # Interactions touched by this batch: new participations, and the
         # interactions of drugs whose type or title just arrived.

@@ -7,7 +7,8 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, dataset, run_duckdb
+from graphloom_testing import assert_same_rows, dataset, run_duckdb
+from pyspark.sql import functions as F
 
 from graphloom.plans import corpus_sql, links_sql, triples_sql
 from graphloom.streaming import jobs as J
@@ -57,3 +58,28 @@ def test_batches_and_restart_give_the_batch_answer(spark, table):
         q.awaitTermination()
     root = dataset("odd")
     assert_same_rows(current(spark, out), run_duckdb(root, sql))
+
+
+def test_batch_replayed_after_its_second_write_failed(spark, monkeypatch):
+    """A batch that wrote its statements but not its pairs is played again in full."""
+    files = _split_into_files(spark, "triple_lines", 2)
+    base = tempfile.mkdtemp(prefix="stream-replay-")
+    source, out, ckpt = (os.path.join(base, d) for d in ("source", "out", "checkpoint"))
+    os.makedirs(source)
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(source, f"part-{i}.parquet"))
+    original, calls = J.T.interaction_pairs, []
+
+    def failing(statements, vocab):
+        calls.append(1)
+        if len(calls) == 2:
+            return statements.select(F.raise_error(F.lit("lost")).alias("d1"))
+        return original(statements, vocab)
+
+    monkeypatch.setattr(J.T, "interaction_pairs", failing)
+    with pytest.raises(Exception, match="lost"):
+        for q in J.start_triple_interactions(spark, source, out, ckpt, max_files_per_trigger=1):
+            q.awaitTermination()
+    for q in J.start_triple_interactions(spark, source, out, ckpt, max_files_per_trigger=1):
+        q.awaitTermination()
+    assert_same_rows(J.current_triple_interactions(spark, out), run_duckdb(dataset("odd"), triples_sql.INTERACTION_PAIRS_SQL))
