@@ -64,19 +64,16 @@ def sweep_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> Da
 
 
 def write_sweep_report(spark: SparkSession, root: str, out: str) -> None:
-    """Writes the profile as one CSV file with a header into the folder ``out``."""
-    sweep_graph_profile(spark, root).coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    """Writes the profile as CSV with headers into the folder ``out``."""
+    sweep_graph_profile(spark, root).write.mode("overwrite").option("header", True).csv(out)
 
 
 def random_graph_visualisation(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:
-    """Viewer JSON rows of every generated graph after ``rounds`` force rounds.
-
-    Repulsion acts between adjacent vertices (the neighbourhood mode), so each
-    round costs work proportional to the edges rather than to the square of the
-    vertex count."""
+    """Viewer JSON rows of every generated graph after ``rounds`` force rounds with
+    repulsion between all its vertices."""
     edges = _generated(spark, root)
     keyed = edges.withColumnRenamed("sweep_id", "graph_id")
-    pos = L.force_layout(keyed, L.LayoutConfig(rounds=rounds), repulsion_mode="local", hops=1)
+    pos = L.force_layout(keyed, L.LayoutConfig(rounds=rounds))
     nodes = pos.select(F.col("graph_id").alias("doc"), F.col("id").cast("string").alias("id"), "x", "y")
     lines = keyed.select(
         F.col("graph_id").alias("doc"),
