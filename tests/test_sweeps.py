@@ -8,7 +8,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, run_duckdb
+from graphloom_testing import assert_same_rows, run_duckdb
 
 from graphloom.plans import sweeps as P
 from graphloom.plans import sweeps_sql as S
