@@ -135,3 +135,16 @@ def edge_list_lines(edges: DataFrame) -> DataFrame:
     return edges.select(
         GRAPH, "line_no", F.concat_ws(" ", F.col("src").cast("string"), F.col("dst").cast("string")).alias("line")
     )
+
+
+def write_edge_tables(edge_lines: DataFrame, edges: str, rejects: str) -> None:
+    """Writes the typed edges, a folder per graph, and the malformed lines with their reason, replacing both."""
+    typed = parse_edges(edge_lines)
+    typed.repartition(GRAPH, F.pmod(F.xxhash64("line_no"), F.lit(16))).write.mode("overwrite").partitionBy(GRAPH).parquet(edges)
+    reject_lines(edge_lines).write.mode("overwrite").parquet(rejects)
+
+
+def write_edge_lists(edges: DataFrame, out: str) -> None:
+    """Writes clean ``src dst`` text, a folder per graph, replacing ``out``."""
+    lines = edge_list_lines(edges).select(GRAPH, "line")
+    lines.write.mode("overwrite").partitionBy(GRAPH).text(out)
