@@ -135,6 +135,15 @@ def test_mix_follows_targets_and_ramps(spark):
     assert share(early) > share(late)
 
 
+def test_source_without_words_is_not_read(spark):
+    rows = [(1, "a b c d", "x"), (2, None, "y"), (3, "", "y"), (4, "e f", None)]
+    mixed = mixing.schedule_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), ramps=((0.0, 2.0),))
+    got = {r.doc_id: r for r in mixed.collect()}
+    assert got.keys() == {1, 2, 3, 4}
+    assert [(got[i].target, got[i].taken, got[i].positions) for i in (2, 3)] == [(0.0, 0, [])] * 2
+    assert got[1].taken in (4, 8)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     prose = lambda i: ". ".join(_words(100 * i + k, 12, 5000) for k in range(20)) + "."
     docs = [(i, prose(i), "en", f"s{i % 3}", 0) for i in range(30)]
