@@ -30,6 +30,16 @@ def vertices_from_edges(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
     return edges.select(*_k(keys), F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def graph_vertices(edges: DataFrame, table: DataFrame, defaults: dict[str, object], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Vertices of a graph given by its edges and a vertex table ``(key..., id, attribute...)``: every id of
+    either, with the attributes of the table or, for ids that it lacks, ``defaults``."""
+    k = [*keys, "id"]
+    given = table.select(*k, F.struct(*defaults).alias("_given"))
+    return vertices_from_edges(edges, keys).join(given, k, "full").select(
+        *k, *[F.when(F.col("_given").isNull(), F.lit(v)).otherwise(F.col(f"_given.{c}")).alias(c) for c, v in defaults.items()]
+    )
+
+
 def graph_counts(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per graph: vertices, edges (repeats and loops counted), loops and distinct
     directed pairs."""

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the checkpoint jobs in ``graphloom.plans.checkpoints``."""
 
+from graphloom.plans.corpus_sql import CORPUS_VERTICES_SQL
+
 CHECKPOINT_CTE = r"""
 saved AS (
     SELECT run_id, round, vertex_id, max(file_path) AS file_path, max(x) AS x, max(y) AS y
@@ -39,3 +41,16 @@ JOIN complete c ON c.run_id = s.run_id AND c.complete_round = s.round
 JOIN members m ON m.run_id = s.run_id AND m.vertex_id = s.vertex_id
 """
 )
+
+POSITIONED_GRAPHS_SQL = f"""
+WITH state AS ({LAYOUT_RESUME_STATE_SQL}),
+saved AS (
+  SELECT file_path AS graph_id, vertex_id AS id, x, y FROM state
+  WHERE (file_path, run_id) IN (SELECT (file_path, max(run_id)) FROM state GROUP BY file_path)
+),
+ends AS ({CORPUS_VERTICES_SQL})
+SELECT coalesce(e.graph_id, s.graph_id) AS graph_id, coalesce(e.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'O' ELSE CAST(s.id AS VARCHAR) END AS label,
+       coalesce(s.x, 0) AS x, coalesce(s.y, 0) AS y
+FROM ends e FULL JOIN saved s ON e.graph_id = s.graph_id AND e.id = s.id
+"""

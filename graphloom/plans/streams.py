@@ -39,6 +39,13 @@ def corpus_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     return J.current_corpus_counts(spark, out)
 
 
+def corpus_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed lines of graph files, set aside while the corpus arrives as a stream."""
+    out, ckpt = _folders(spark, "corpus-rejects")
+    _drain(J.start_corpus_rejects(spark, _table_glob(root, "edge_lines"), out, ckpt))
+    return J.current_corpus_rejects(spark, out)
+
+
 def link_stream_indegree(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "link-stream")
     _drain(J.start_link_indegree(spark, _table_glob(root, "link_lines"), out, ckpt))

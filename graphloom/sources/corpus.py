@@ -80,14 +80,18 @@ def parse_edges(edge_lines: DataFrame) -> DataFrame:
     return c.filter(F.col("status") == "edge").select(GRAPH, "line_no", "src", "dst")
 
 
-def reject_lines(edge_lines: DataFrame) -> DataFrame:
-    """Malformed lines ``(graph_id, line_no, line, reason)``."""
-    c = classify_lines(graph_lines(edge_lines))
-    return c.filter(F.col("status").isin("fields", "number")).select(
+def malformed_lines(classified: DataFrame) -> DataFrame:
+    """The malformed ones of classified lines, with their reason."""
+    return classified.filter(F.col("status").isin("fields", "number")).select(
         GRAPH, "line_no", "line", F.col("status").alias("reason")
     )
 
 
+def reject_lines(edge_lines: DataFrame) -> DataFrame:
+    """Malformed lines ``(graph_id, line_no, line, reason)``."""
+    return malformed_lines(classify_lines(graph_lines(edge_lines)))
+
+
 def edge_pairs(edges: DataFrame) -> DataFrame:
     """Drop the line numbers: ``(graph_id, src, dst)`` with repeats."""
     return edges.select(GRAPH, "src", "dst")

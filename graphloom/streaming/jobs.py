@@ -60,10 +60,7 @@ def start_corpus_counts(
 
     def edge_part(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         edges = batch.filter(F.col("status") == "edge")
-        bad = batch.filter(F.col("status").isin("fields", "number")).select(
-            "graph_id", "line_no", "line", F.col("status").alias("reason")
-        )
-        return {"edges": _counts(edges, "graph_id"), "rejects": bad}
+        return {"edges": _counts(edges, "graph_id"), "rejects": C.malformed_lines(batch)}
 
     # Vertex sets are insensitive to repeated lines, so this query parses the
     # lines without deduplicating them and keeps only (graph, id) in its state.
@@ -81,6 +78,17 @@ def start_corpus_counts(
     ]
 
 
+def start_corpus_rejects(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Quarantines malformed lines without counting the rest, into folders of its own.  Only malformed
+    lines are remembered between batches, so the state stays small however large the corpus."""
+    lines = read_stream(spark, source, EDGE_LINES, max_files_per_trigger)
+    unkeyed = lines.filter(C.is_graph_file(F.col("file_path"))).withColumnRenamed("file_path", "graph_id")
+    bad = C.malformed_lines(C.classify_lines(unkeyed)).dropDuplicates(["graph_id", "line_no"])
+    return [write_increments(bad, f"{out}/lines", f"{checkpoint}/lines", lambda b, _: {"rejects": b})]
+
+
 def current_corpus_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(graph_id, vertices, edges)`` over everything consumed so far."""
     e = _summed(spark, f"{out}/lines", "edges").filter(F.col("n") > 0)

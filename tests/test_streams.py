@@ -14,13 +14,15 @@ from graphloom.plans import corpus_sql, links_sql, triples_sql
 from graphloom.streaming import jobs as J
 
 CASES = {
-    "edge_lines": (
+    "corpus counts": (
+        "edge_lines",
         J.start_corpus_counts,
         J.current_corpus_counts,
         corpus_sql.CORPUS_STREAM_COUNTS_SQL,
     ),
-    "link_lines": (J.start_link_indegree, J.current_link_indegree, links_sql.LINK_IN_DEGREE_SQL),
-    "triple_lines": (J.start_triple_interactions, J.current_triple_interactions, triples_sql.INTERACTION_PAIRS_SQL),
+    "corpus rejects": ("edge_lines", J.start_corpus_rejects, J.current_corpus_rejects, corpus_sql.EDGE_LINE_REJECTS_SQL),
+    "link in-degrees": ("link_lines", J.start_link_indegree, J.current_link_indegree, links_sql.LINK_IN_DEGREE_SQL),
+    "drug interactions": ("triple_lines", J.start_triple_interactions, J.current_triple_interactions, triples_sql.INTERACTION_PAIRS_SQL),
 }
 
 
@@ -37,9 +39,9 @@ def _split_into_files(spark, table: str, parts: int) -> list[str]:
     return files + extra
 
 
-@pytest.mark.parametrize("table", list(CASES))
-def test_batches_and_restart_give_the_batch_answer(spark, table):
-    start, current, sql = CASES[table]
+@pytest.mark.parametrize("case", list(CASES))
+def test_batches_and_restart_give_the_batch_answer(spark, case):
+    table, start, current, sql = CASES[case]
     files = _split_into_files(spark, table, 3)
     base = tempfile.mkdtemp(prefix="stream-run-")
     source, out, ckpt = (os.path.join(base, d) for d in ("source", "out", "checkpoint"))
