@@ -370,6 +370,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Documents without repeats, null and empty texts are not listed; join on the id and
     ``xxhash64(text)``.  Repeated rows repeat each other as a whole and are listed once.
+    A null id is an id like any other.
     """
     if length < 2 * PREFIX:
         raise ValueError(f"length must be at least {2 * PREFIX} bytes")
@@ -386,8 +387,10 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         lambda table: _merge_range(table, "id"),
         f"id {id_type}, text_hash long, lo long, hi long, suffix long, whole boolean, compare boolean",
     )
-    per_doc = blocks.groupBy("id", "text_hash").agg(F.collect_list(F.struct("lo", "hi", "suffix", "whole", "compare")).alias("blocks"))
-    once = keyed.join(per_doc, ["id", "text_hash"]).select("id", "text_hash", "text", "blocks")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    document = F.col("id").alias("_id"), F.col("text_hash").alias("_hash")
+    per_doc = blocks.groupBy(*document).agg(F.collect_list(F.struct("lo", "hi", "suffix", "whole", "compare")).alias("blocks"))
+    once = keyed.join(per_doc, same).select("id", "text_hash", "text", "blocks")
     marked = store.keep(once, "marked")
     ends = (
         marked.where(F.exists("blocks", lambda b: b["compare"]))
@@ -395,7 +398,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .repartition("suffix")
         .sortWithinPartitions("suffix")
         .mapInArrow(lambda batches: _repeated_windows(batches, length), f"id {id_type}, text_hash long, start long, end long")
-        .groupBy("id", "text_hash")
+        .groupBy(*document)
         .agg(F.collect_list(F.struct("start", "end")).alias("ends"))
     )
 
@@ -416,7 +419,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             )
 
     return (
-        marked.join(ends, ["id", "text_hash"], "left")
+        marked.join(ends, same, "left")
         .select("id", "text_hash", "text", "blocks", "ends")
         .mapInArrow(cut, f"`{id_col}` {id_type}, text_hash long, n_removed long, n_spans long, kept binary")
         .dropDuplicates([id_col, "text_hash"])

@@ -65,7 +65,7 @@ def test_repeats_are_removed_byte_for_byte(spark, seed):
     texts = {}
     for i in range(120):
         texts[i] = letters(r.randrange(400)) + "".join(r.choice(passages)[r.randrange(9) :] + letters(r.randrange(150)) for _ in range(r.randrange(4)))
-    texts |= {200: texts[3], 201: "ab" * 300, 202: "x" * 97, 203: "x" * 96, 204: "", 205: texts[7][:90] + "!" + texts[7][90:]}
+    texts |= {200: texts[3], 201: "ab" * 300, 202: "x" * 97, 203: "x" * 96, 204: "", 205: texts[7][:90] + "!" + texts[7][90:], None: "n" + passages[3]}
     df = spark.createDataFrame([*texts.items(), (999, None)], SCHEMA).repartition(5)
     got = {x.doc_id: (x.n_removed, x.n_spans, bytes(x.kept)) for x in suffix_dedup.find_repeats(df, length=96).collect()}
     assert got == _brute_repeats({i: t.encode() for i, t in texts.items()}, 96)
