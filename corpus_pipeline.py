@@ -17,6 +17,9 @@ from graphloom.llm import decontamination, line_quality, mixing, simhash, suffix
 from graphloom.session import StateStore
 from graphloom.sources.tables import read_table
 
+#: Passages of this many words may stand in the corpus once only.
+REPEATED_WORDS = 51
+
 
 def _recount(docs: DataFrame) -> DataFrame:
     """``n_chars`` follows the text."""
@@ -42,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages of 400 bytes or more that occur more than once."""
-    return _recount(suffix_dedup.remove_repeats(docs))
+    """Cuts out passages of over 50 words that occur more than once."""
+    return _recount(suffix_dedup.remove_repeats(docs, words=REPEATED_WORDS))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,14 +15,19 @@ sampled by content:
     passages.  Their bytes are brought together by suffix and compared window by window.
 
 Texts are joined by document id and a hash of the text, so repeated ids are safe.
+
+Passages can also be measured in words: every word then stands as a code of a few bytes, and
+the same search runs over the codes.  Spacing and punctuation around words make no difference there.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +40,11 @@ _PIECE = 1 << 19
 _RUN_BLOCKS = 1 << 18
 #: Documents whose suffixes set the key ranges of the merge.
 _SAMPLED_DOCS = 2000
+#: Bytes of a word's code.  Two different words share one with a chance of one in four billion.
+_CODE = 4
+_KNOWN_WORDS = 500_000
+_WORD = re.compile(rb"[^ \t\n\r\x0b\x0c]+")
+_EDGES = b"\"'.,;:?!()[]{}<>"
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -129,7 +139,32 @@ def _utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, limits: np.ndarray) -> Iterator[pa.RecordBatch]:
+class _Codes(dict):
+    """The code of every word, without the punctuation at its edges."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        code = xxhash.xxh32_digest(word.strip(_EDGES) or word)
+        if len(self) < _KNOWN_WORDS:
+            self[word] = code
+        return code
+
+
+_codes = _Codes()
+
+
+def _compared(column: pa.Array, by_words: bool) -> list[bytes]:
+    """The strings to search for repeats: the texts, or the codes of their words."""
+    texts = _utf8(column)
+    return [b"".join(map(_codes.__getitem__, t.split())) for t in texts] if by_words else texts
+
+
+def _word_ranges(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where the words lie whose codes fill ``ranges``."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    return [(words[-(-start // _CODE)][0], words[end // _CODE - 1][1]) for start, end in ranges]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, limits: np.ndarray, by_words: bool) -> Iterator[pa.RecordBatch]:
     """Sorted, front-coded runs of anchored suffixes, one row for every key range."""
     held: list[tuple] = []
     count = 0
@@ -159,7 +194,7 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, limits: np.ndarray) ->
 
     for batch in batches:
         text_hash = batch.column(1).to_numpy()
-        for doc, lo, hi, key in _blocks(_utf8(batch.column(2)), length):
+        for doc, lo, hi, key in _blocks(_compared(batch.column(2), by_words), length):
             held.append((batch.column(0).take(pa.array(doc)), text_hash[doc], lo, hi, key))
             count += doc.size
             if count >= _RUN_BLOCKS:
@@ -265,12 +300,12 @@ def _merge_range(table: pa.Table, id_col: str) -> pa.Table:
     })
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _contexts(batches: Iterator[pa.RecordBatch], length: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     """The bytes of the blocks to compare."""
     for batch in batches:
         ids, hashes, blocks = batch.column(0), batch.column(1), batch.column(3).to_pylist()
         rows, out = [], []
-        for k, (text, own) in enumerate(zip(_utf8(batch.column(2)), blocks)):
+        for k, (text, own) in enumerate(zip(_compared(batch.column(2), by_words), blocks)):
             for b in own:
                 if b["compare"]:
                     rows.append(k)
@@ -340,7 +375,7 @@ def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
     return removed, runs, b"".join(kept)
 
 
-def _key_limits(keyed: DataFrame, length: int) -> np.ndarray:
+def _key_limits(keyed: DataFrame, length: int, by_words: bool) -> np.ndarray:
     """Limits of equally full key ranges, from the suffixes of a bounded sample of documents."""
     total = keyed.count()
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -348,16 +383,16 @@ def _key_limits(keyed: DataFrame, length: int) -> np.ndarray:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, key in _blocks(_utf8(batch.column(1)), length):
+            for *_, key in _blocks(_compared(batch.column(1), by_words), length):
                 yield pa.RecordBatch.from_pydict({"key": pa.array([k.tobytes() for k in key[::8, :PREFIX]], pa.binary())})
 
     found = np.array(sorted(bytes(r.key) for r in sample.mapInArrow(keys, "key binary").collect()), f"S{PREFIX}")
     return np.unique(found[(np.arange(1, parts) * found.size) // parts]) if found.size else found
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with repeated bytes cut out of ``text_col``; characters cut in half at an edge go as a whole."""
-    found = find_repeats(docs, id_col, text_col, length)
+    found = find_repeats(docs, id_col, text_col, length, words)
     halves = F.udf(lambda b: bytes(b).decode("utf-8", "ignore"), "string")
     left = found.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), halves("kept").alias("_kept"))
     same = F.col(f"d.{id_col}").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("_hash"))
@@ -365,22 +400,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.select(*[F.coalesce("_kept", F.col(f"d.{c}")).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Documents that lose bytes: ``(id_col, text_hash, n_removed, n_spans, kept)``, with ``kept`` the bytes left.
 
     Documents without repeats, null and empty texts are not listed; join on the id and
     ``xxhash64(text)``.  Repeated rows repeat each other as a whole and are listed once.
     A null id is an id like any other.
+
+    With ``words``, passages of that many words are found in place of ``length`` bytes, and only whole words go.
     """
+    by_words = words is not None
+    shortest = length
+    if by_words:
+        shortest, length = 2 * words - 1, words * _CODE
     if length < 2 * PREFIX:
-        raise ValueError(f"length must be at least {2 * PREFIX} bytes")
+        raise ValueError(f"passages must have at least {2 * PREFIX} bytes or {2 * PREFIX // _CODE} words")
     spark = docs.sparkSession
     store = StateStore(spark, "repeats")
     id_type = docs.schema[id_col].dataType.simpleString()
-    keyed = docs.where(F.octet_length(text_col) >= length).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    limits = _key_limits(keyed, length)
+    keyed = docs.where(F.octet_length(text_col) >= shortest).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    limits = _key_limits(keyed, length, by_words)
     runs = keyed.mapInArrow(
-        lambda batches: _runs(batches, length, limits),
+        lambda batches: _runs(batches, length, limits, by_words),
         f"part int, shared binary, tails binary, ids array<{id_type}>, texts array<long>, lo array<long>, hi array<long>",
     )
     blocks = runs.groupBy("part").applyInArrow(
@@ -394,7 +435,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     marked = store.keep(once, "marked")
     ends = (
         marked.where(F.exists("blocks", lambda b: b["compare"]))
-        .mapInArrow(lambda batches: _contexts(batches, length), f"id {id_type}, text_hash long, suffix long, lo long, whole boolean, span binary")
+        .mapInArrow(lambda batches: _contexts(batches, length, by_words), f"id {id_type}, text_hash long, suffix long, lo long, whole boolean, span binary")
         .repartition("suffix")
         .sortWithinPartitions("suffix")
         .mapInArrow(lambda batches: _repeated_windows(batches, length), f"id {id_type}, text_hash long, start long, end long")
@@ -410,7 +451,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ranges = [(b["lo"], b["hi"] + length) for b in own if b["whole"]] + [(e["start"], e["end"]) for e in more or ()]
                 if ranges:
                     rows.append(k)
-                    out.append(_cut(text, ranges))
+                    out.append(_cut(text, _word_ranges(text, ranges) if by_words else ranges))
             removed, runs, kept = zip(*out) if out else ((), (), ())
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -71,6 +71,18 @@ def test_repeats_are_removed_byte_for_byte(spark, seed):
     assert got == _brute_repeats({i: t.encode() for i, t in texts.items()}, 96)
 
 
+def test_repeats_of_over_fifty_words_are_removed(spark):
+    passage, short = _words(900, 51, 90), _words(901, 50, 90)
+    assert len(passage) < suffix_dedup.LENGTH
+    docs = [(i, f"{_words(i, 70, 9000)} {passage}{'.' * (i % 2)}\n{_words(50 + i, 70, 9000)} {short} end{i}", 0) for i in range(6)]
+    docs += [(20, f"start {passage}, stop", 0), (21, _words(902, 200, 9000), 0), (None, None, 0)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, n_chars int")
+    got = {r.doc_id: r for r in corpus_pipeline.drop_repeated_passages(spark, df, "").collect()}
+    assert got.keys() == {d[0] for d in docs} and got[21].text == docs[-2][1] and got[None].text is None
+    assert got[20].text == "start  stop" and got[20].n_chars == 11
+    assert all(passage not in got[i].text and short in got[i].text for i in range(6))
+
+
 def test_merged_runs_are_sorted_with_true_common_prefixes():
     r = random.Random(3)
     size = suffix_dedup._KEY
