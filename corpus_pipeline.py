@@ -5,7 +5,7 @@ step before it kept and returns the columns it was given, but for the last, whic
 every reading of a document, in training order.  ``run`` stores each step's result as Parquet in the
 shared checkpoint folder, so a lost executor or a restart repeats one step at most.
 
-Rows without a document id are never merged with others.
+Rows are told apart by all their columns, so missing and shared document ids are safe.
 """
 
 from __future__ import annotations
@@ -36,12 +36,17 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return _recount(judged.select(*map(column, docs.columns)))
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A key of every row that orders by document id, rows without one last.  Only rows equal in all columns share a key."""
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", no_id).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null").select("doc_id", "text"))
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    unique = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """Keeps one row of every near-duplicate group: the one with the least id, or any if none has an id."""
+    keyed = docs.withColumn("_row", _row_key(docs))
+    first = simhash.near_duplicates(keyed.select("_row", "text"), id_col="_row").select(F.col("component_id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

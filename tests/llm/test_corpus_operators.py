@@ -156,6 +156,15 @@ def test_source_without_words_is_not_read(spark):
     assert got[1].taken in (4, 8)
 
 
+def test_near_duplicates_are_told_apart_by_row(spark):
+    texts = [_words(i, 80, 9000) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[3]), (9, texts[4]), (8, texts[4]), (8, texts[4])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert got.columns == df.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(None, texts[0]), (3, texts[1]), (4, texts[2]), (4, texts[3]), (8, texts[4])])
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     prose = lambda i: ". ".join(_words(100 * i + k, 12, 5000) for k in range(20)) + "."
     docs = [(i, prose(i), "en", f"s{i % 3}", 0) for i in range(30)]
