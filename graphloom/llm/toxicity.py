@@ -68,6 +68,29 @@ def count_trigrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 
+def _spaced_out(tokens: list[str]) -> Iterator[str]:
+    """Runs of three or more characters that stand alone, joined.  Punctuation around a character does not
+    count, but ends the run if the character before had none: ``s o. I`` is two runs, ``s. o. I.`` is one."""
+    letters = {t: t if len(t) == 1 else t.strip(_EDGES) for t in set(tokens) if len(t) == 1 or (t[0] in _EDGES or t[1] in _EDGES) and len(t.strip(_EDGES)) == 1}
+    run, ended, last = "", True, -1
+    for at in (*[k for k, t in enumerate(tokens) if t in letters], len(tokens) + 1):
+        if at != last + 1:
+            if _is_spaced_word(run):
+                yield run
+            run, ended = "", True
+        if at < len(tokens):
+            run += letters[tokens[at]]
+            stops = tokens[at][-1] != run[-1]
+            if stops and not ended and _is_spaced_word(run):
+                yield run
+                run = ""
+            ended, last = stops or not run, at
+
+
+def _is_spaced_word(run: str) -> bool:
+    return len(run) > 3 or len(run) == 3 and bool(_LETTERS.search(run))
+
+
 class Restorer:
     """Restores disguised words under a character trigram model (log probabilities, 28 x 28 x 28)."""
 
@@ -112,16 +135,9 @@ class Restorer:
             if restored is None:
                 restored = known[token] = self._restore(token)
             found.update(restored)
-        spaced = ""
-        for token in tokens:
-            if len(token) == 1:
-                spaced += token
-            elif spaced:
-                if len(spaced) > 3:
-                    found.update(self.decode(spaced, _SPACED_GAP_COST).split())
-                spaced = ""
-        if len(spaced) > 3:
+        for spaced in _spaced_out(tokens):
             found.update(self.decode(spaced, _SPACED_GAP_COST).split())
+            found.update(self.decode(spaced).split())
         return found
 
     def _restore(self, token: str) -> tuple[str, ...]:

@@ -57,6 +57,17 @@ def test_toxic_terms_are_found_behind_disguise(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_short_spaced_insults_are_found_before_punctuation(spark):
+    insults = ["scum", "idiot", "git"]
+    clean = [PROSE + f"Number {w} was there." for w in "one two three four five six seven eight nine ten".split() * 6]
+    toxic = [PROSE + f"{insults[i % 3]}!" for i in range(30)]
+    disguised = [PROSE + said for said in ("s c u m. " + PROSE, "i d i o t!", "g i t was there", "(s c u m)", "s. c. u. m. was there", "i d i o t, I was there.")]
+    docs = _docs(spark, clean + toxic + disguised + [PROSE + "It was 4 5 5 and a b c."])
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(clean) + len(toxic))], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert [got[len(clean) + len(toxic) + i] for i in range(7)] == [1] * 6 + [0]
+
+
 def test_no_toxic_label_scores_zero(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(_docs(spark, [PROSE]), labels).first().score == 0.0
