@@ -1,7 +1,8 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own: navigation menus, boilerplate phrases, shouted or
-symbol-littered lines and stuttered words fail.  Failed lines are removed, and a
+Lines are judged on their own: navigation menus, boilerplate phrases, shouted or
+symbol-littered lines and stuttered words fail.  Only menus with one item a line are judged
+together, as runs of very short lines without a full stop.  Failed lines are removed, and a
 document that loses too large a part of its words is rejected as a whole.  A base
 check on document length and repeated three-word windows comes before the verdict.
 
@@ -26,12 +27,38 @@ MAX_LOST_PERCENT = 30
 _SPACES = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _SEPARATOR = {b"|", b"\xc2\xbb", b"\xe2\x80\xa2", b"\xc2\xb7", b"\xe2\x80\xba", b">", b"/"}
-#: Phrases of page furniture; a short line holding one carries no prose.
-_BOILERPLATE = re.compile(
-    rb"all rights reserved|cookie (?:policy|settings)|accept (?:all )?cookies|privacy policy|terms of (?:use|service)"
-    rb"|enable javascript|sign (?:in|up) (?:to|for|now)|log in to|subscribe to our|share (?:on|this)|skip to (?:main )?content"
-    rb"|back to top|click here|read more",
-    re.IGNORECASE,
+#: Where a line may fall into menu items.  A slash needs a space beside it, as it also joins words; ``l·l`` is spelling.
+_ITEM_ENDS = re.compile(rb"\||\xc2\xbb|\xe2\x80\xa2|(?<!l)\xc2\xb7|\xc2\xb7(?!l)|\xe2\x80\xba|(?<![-=])>|(?<!\S)/|/(?!\S)")
+#: These close quotations and tags when their counterpart stands in the line.
+_CLOSING = ((b"\xc2\xbb", b"\xc2\xab"), (b"\xe2\x80\xba", b"\xe2\x80\xb9"), (b">", b"<"))
+_MENU_ITEMS = 3
+_ITEM_WORDS = 3
+#: So many very short lines in a row are a menu.
+_MENU_LINES = 4
+_WORDY = re.compile(rb"[A-Za-z\x80-\xff]")
+_SENTENCE_END = (b".", b"!", b"?", b":", b";", b",", b"\xe2\x80\xa6", b'"', b"\xe2\x80\x9d", b"\xc2\xbb")
+
+
+def _phrases(*patterns: str) -> re.Pattern[bytes]:
+    """Any of the lower-case phrases; an accented letter also stands for its capital and its plain form."""
+    plain = str.maketrans({c: f"(?:{c}|{c.upper()}|{p})" for c, p in zip("áéíóúàèäöü", "aeiouaeaou")})
+    return re.compile("|".join(patterns).translate(plain).encode())
+
+
+#: Phrases of page furniture in English, German, French and Spanish; a short line holding one carries no prose.
+_BOILERPLATE = _phrases(
+    "all rights reserved|cookie (?:policy|settings)|accept (?:all )?cookies|privacy policy|terms of (?:use|service)",
+    "enable javascript|sign (?:in|up) (?:to|for|now)|log in to|subscribe to our|share (?:on|this)|skip to (?:main )?content",
+    "back to top|click here|read more",
+    "alle rechte vorbehalten|cookie-(?:richtlinie|einstellungen)|cookies (?:akzeptieren|zulassen)|datenschutz(?:erklärung|richtlinie|hinweis)",
+    "nutzungsbedingungen|javascript (?:zu )?aktivieren|jetzt (?:anmelden|registrieren)|newsletter (?:abonnieren|anmelden)|zum (?:haupt)?inhalt springen",
+    "nach oben springen|zurück nach oben|hier klicken|klicken sie hier|weiterlesen|mehr lesen|(?:auf|bei) facebook teilen",
+    "tous droits réservés|politique de (?:confidentialité|cookies)|politique relative aux cookies|accepter (?:tous )?les cookies|paramètres des cookies",
+    "conditions (?:générales )?d['’]utilisation|mentions légales|activer javascript|abonnez-vous|inscrivez-vous|partager sur",
+    "aller au contenu|(?:haut de page|retour en haut)|cliquez ici|lire la suite|en savoir plus",
+    "todos los derechos reservados|política de (?:privacidad|cookies)|aceptar (?:todas )?(?:las )?cookies|configuración de cookies",
+    "(?:términos|condiciones) de (?:uso|servicio)|aviso legal|(?:activar|active|activa) javascript|iniciar sesión|suscríbe(?:te|se) a|compartir en",
+    "(?:saltar|ir) al contenido|volver arriba|ha(?:ga|z) clic aquí|leer más|seguir leyendo",
 )
 _BOILERPLATE_WORDS = 25
 _LITTER = b"#*$%&<>|~^=_!?"
@@ -54,14 +81,42 @@ _SCHEMA = (
 )
 
 
+def _is_menu(line: bytes) -> bool:
+    """Whether most of what separators leave of a line are items of up to three words."""
+    for closing, opening in _CLOSING:
+        if opening in line:
+            line = line.replace(closing, b" ")
+    items = [x for x in _ITEM_ENDS.split(line) if _WORDY.search(x)]
+    return len(items) >= _MENU_ITEMS and 4 * sum(len(x.split()) <= _ITEM_WORDS for x in items) >= 3 * len(items)
+
+
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Places of the lines in menus with one item a line; empty lines may stand between them."""
+    found: set[int] = set()
+    run: list[int] = []
+    for k, line in enumerate((*lines, b".")):
+        short = line.strip() if len(line) < 200 else b"."
+        if not short:
+            continue
+        if len(short.split()) <= _ITEM_WORDS and not short.endswith(_SENTENCE_END) and _WORDY.search(short):
+            run.append(k)
+            continue
+        if len(run) >= _MENU_LINES:
+            found.update(run)
+        run = []
+    return found
+
+
 def line_failure(line: bytes) -> str | None:
     """Why a line fails (``navigation``, ``boilerplate``, ``punctuation`` or ``stutter``), or None."""
     words = line.split()
     n = len(words)
     if not n:
         return None
-    if n <= _BOILERPLATE_WORDS and _BOILERPLATE.search(line):
+    if n <= _BOILERPLATE_WORDS and _BOILERPLATE.search(line.lower()):
         return "boilerplate"
+    if any(map(line.__contains__, _SEPARATOR)) and _is_menu(line):
+        return "navigation"
     if n < 4:
         return None
     separators = sum(map(words.count, _SEPARATOR))
@@ -103,7 +158,8 @@ def judge(text: str | None, max_lost_percent: int = MAX_LOST_PERCENT) -> tuple:
     with_words = [x for x in lines if x.strip()]
     repeated = repeated_window_words(words)
     base_failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
-    failed = [line_failure(x) is not None for x in lines]
+    menus = menu_lines(lines)
+    failed = [k in menus or line_failure(x) is not None for k, x in enumerate(lines)]
     lost = sum(len(x.split()) for x, bad in zip(lines, failed) if bad)
     clean = b"\n".join(x for x, bad in zip(lines, failed) if not bad).decode("utf-8", "surrogatepass") if lost else text
     kept = not base_failed and 100 * lost <= max_lost_percent * n

@@ -27,6 +27,24 @@ def test_lines_fail_before_documents(spark):
     assert kept.kept and kept.clean_text == varied and kept.lost_words == 9
 
 
+@pytest.mark.parametrize("furniture", [
+    "Home|News|Sport|Travel|Shop", "Home| News| Sport| Travel", "Home | About | Contact", "Inicio » Noticias » Fútbol", "Home\nNews\n\nAbout us\nContact",
+    "Alle Rechte vorbehalten.", "Lire la suite", "POLÍTICA DE PRIVACIDAD", "Datenschutzerklärung",
+])
+def test_page_furniture_is_removed(furniture):
+    prose = " ".join(f"word{i} follows another." for i in range(40))
+    *_, kept, lost, clean = line_quality.judge(f"{prose}\n{furniture}\n{prose[:80]}")
+    assert kept and clean.replace("\n\n", "\n") == f"{prose}\n{prose[:80]}" and lost == len(furniture.split())
+
+
+@pytest.mark.parametrize("line", [
+    "Il dit « oui » et « non » puis « peut-être ».", "Use and/or choose it/them by 12/05/2020.", "See http://example.com/a/b/c now", "<b>So</b> <i>it</i> <u>is</u>",
+    "El col·legi és intel·ligent i col·labora", "Yes.\nNo.\nWhy?\nWell.\nSo.", "Chapter One\nThe river runs past the mill.\nThe End",
+])
+def test_prose_with_separators_stays(line):
+    assert line_quality.judge(line)[-1] == line
+
+
 def test_base_statistics():
     n, chars, symbols, dup_lines, repeated, failed, *_ = line_quality.judge("a b c\n\u00e9 #$ a b c\n \n \na b c")
     assert (n, chars, symbols, dup_lines, repeated, failed) == (11, 12, 2, 1, 9, True)
