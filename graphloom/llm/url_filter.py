@@ -85,10 +85,10 @@ def judge_urls(
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
     told = F.element_at(verdicts, F.col("rule"))
     seen = lexical_features(ruled.withColumn("told", told))
-    sample = store.keep(
-        seen.where("told is not null").withColumn("label", (F.col("told") == "block").cast("double")).orderBy(F.xxhash64("url"), "id").limit(training_rows), "training"
-    )
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"), F.log1p(F.count(F.lit(1))).alias("suffix_seen"))
+    labelled = seen.where("told is not null").withColumn("label", (F.col("told") == "block").cast("double"))
+    sample = store.keep(labelled.orderBy(F.xxhash64("url"), "id").limit(training_rows), "training")
+    counted = labelled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"), F.log1p(F.count(F.lit(1))).alias("suffix_seen"))
+    suffixes = store.keep(counted, "suffixes")
 
     def with_suffix(urls: DataFrame) -> DataFrame:
         return urls.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})

@@ -106,6 +106,13 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
         assert got[i].verdict == verdict or verdict is None and got[i].verdict in ("allow", "block")
 
 
+def test_rare_suffixes_count_beyond_the_training_sample(spark):
+    rules = {"com/": "allow", "net/": "block", "bad.org/": "block"}
+    urls = [f"http://bad.{'com' if i % 2 else 'net'}/{i // 2}" for i in range(1000)] + [f"http://bad.org/{i}" for i in range(9)] + ["http://new.org/5"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert url_filter.judge_urls(pages, rules, training_rows=50).where("page_id = 1009").first().verdict == "block"
+
+
 def test_conversations_read_back_unchanged(spark):
     turns = [
         (1, 1, "assistant", "</turn>\n### user: hi \\b\\l"), (1, 0, "user", "plain"), (1, 1, "assistant", "</turn>\n### user: hi \\b\\l"),
