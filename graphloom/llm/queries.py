@@ -15,9 +15,11 @@ from graphloom.llm import (
     decontamination,
     licenses,
     line_quality,
+    manifest,
     mixing,
     simhash,
     suffix_dedup,
+    text_fingerprints,
     token_counts,
     toxicity,
     url_filter,
@@ -113,3 +115,20 @@ def token_lengths(spark: SparkSession, folder: str, tokenizer_file: str | None =
     """Tokens of every document under a byte-level BPE, from ``TOKENIZER_DIR`` unless a file is given."""
     chosen = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(read_table(spark, folder, "documents"), chosen)
+
+
+def text_likeness(rows: DataFrame) -> DataFrame:
+    """Fingerprints of every ``text`` and of its ``edited`` version, and how near the text is to that and to the ``next`` text."""
+    compared = text_fingerprints.compare_texts(rows, others=["edited", "next"], keep=["doc_id", "edited_sha256"])
+    return compared.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        F.col("edited_likeness").alias("near_edited"), F.col("next_likeness").alias("near_next"),
+    )
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Leaf, roots and proof digest of every document, and whether it proves true with ``received_chars`` for its length."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    proved = manifest.build_manifest(docs, fields, received={"n_chars": "received_chars"})
+    siblings = F.replace(F.array_join("proof", ""), F.lit(manifest.SELF), F.lit(""))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
