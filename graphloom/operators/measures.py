@@ -167,9 +167,9 @@ def triangle_rows(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Every triangle of the undirected simple graph once: ``(key..., v, x, y)``.
 
     Each edge is oriented from the endpoint of lower ``(degree, id)`` to the higher
-    one, so a vertex keeps at most ``O(sqrt(E))`` out-edges even when it is a hub.
-    Wedges ``v->a, v->b`` are closed by a semi-join on the oriented edge ``a->b``;
-    each triangle is found once, at its lowest vertex.
+    one, so a vertex keeps at most ``O(sqrt(E))`` out-neighbours even when it is a hub.
+    They travel along each of its edges as one array and meet those of the other end;
+    what both arrays hold closes a triangle.  Each is found once, at its lowest vertex.
     """
     k = _k(keys)
     und = simple_undirected(edges, keys)
@@ -185,19 +185,13 @@ def triangle_rows(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     oriented = ranked.select(
         *k,
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("v"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("w"),
-        F.when(a_first, F.col("da")).otherwise(F.col("db")).alias("du"),
-        F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dw"),
     )
-    e1 = oriented.select(*k, F.col("u").alias("v"), F.col("w").alias("x"), F.col("dw").alias("dx"))
-    e2 = oriented.select(*k, F.col("u").alias("v"), F.col("w").alias("y"), F.col("dw").alias("dy"))
-    # x before y in the same (degree, id) order, so that x -> y is the oriented edge.
-    wedges = e1.join(e2, k + ["v"]).filter(
-        (F.col("dx") < F.col("dy")) | ((F.col("dx") == F.col("dy")) & (F.col("x") < F.col("y")))
-    )
-    closing = oriented.select(*k, F.col("u").alias("x"), F.col("w").alias("y"))
-    return wedges.join(closing, k + ["x", "y"], "left_semi").select(*k, "v", "x", "y")
+    above = oriented.groupBy(*k, "v").agg(F.collect_list("w").alias("up"))
+    along = above.select(*k, "v", "up", F.explode("up").alias("x"))
+    met = along.join(above.select(*k, F.col("v").alias("x"), F.col("up").alias("up_x")), k + ["x"])
+    return met.select(*k, "v", "x", F.explode(F.array_intersect("up", "up_x")).alias("y"))
 
 
 def triangles(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

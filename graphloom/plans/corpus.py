@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from graphloom.operators import measures as M
 from graphloom.operators import pagerank as PR
 from graphloom.operators.components import connected_components
+from graphloom.session import StateStore
+from graphloom.sinks.versions import next_version, upsert_csv
 from graphloom.sources import corpus as C
 from graphloom.sources.tables import read_table
 
@@ -30,6 +32,13 @@ def corpus_edges(spark: SparkSession, root: str) -> DataFrame:
     return _edges(spark, root)
 
 
+def import_corpus_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Typed edges ``(graph_id, pos, src, dst)`` of every edge-list file below ``folder``, read back from the new
+    folder ``out``, which also gets the table of malformed lines."""
+    C.import_edge_files(spark, folder, out)
+    return spark.read.parquet(f"{out}/edges")
+
+
 def edge_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Malformed lines of graph files with their reason (``fields`` or ``number``)."""
     return C.reject_lines(read_table(spark, root, "edge_lines"))
@@ -60,7 +69,8 @@ def neighbourhood_within_hops(spark: SparkSession, root: str, hops: int = 2) ->
 
 
 def vertex_triangles(spark: SparkSession, root: str) -> DataFrame:
-    return M.triangles(_pairs(spark, root))
+    # The search goes over the edges several times, so they are parsed once.
+    return M.triangles(StateStore(spark, "triangle-edges").keep(_pairs(spark, root), "edges"))
 
 
 def graph_components(spark: SparkSession, root: str) -> DataFrame:
@@ -97,26 +107,26 @@ def edge_list_export(spark: SparkSession, root: str) -> DataFrame:
     return C.edge_list_lines(_edges(spark, root))
 
 
-def corpus_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> DataFrame:
-    """One report row per graph: category, name, size, counts, density, top
-    delta-PageRank and triangle total."""
-    lines = C.graph_lines(read_table(spark, root, "edge_lines"))
-    graphs = lines.select("graph_id").distinct()
-    pairs = C.edge_pairs(C.parse_edges(read_table(spark, root, "edge_lines")))
-    counts = M.graph_counts(pairs)
+def _stored_lines(spark: SparkSession, root: str, store: StateStore) -> DataFrame:
+    """Every line of every graph file, parsed once; only malformed lines keep their text."""
+    lines = C.classify_lines(C.graph_lines(read_table(spark, root, "edge_lines")))
+    text = F.when(F.col("status").isin("fields", "number"), F.col("line"))
+    return store.keep(lines.withColumn("line", text), "lines")
+
+
+def _profile(lines: DataFrame, files: DataFrame, tol: float) -> DataFrame:
+    pairs = C.edge_pairs(lines.where("status = 'edge'"))
     density, _ = M.density_columns()
     top = PR.pagerank_delta(pairs, tol=tol).groupBy("graph_id").agg(F.max("rank").alias("max_rank"))
-    tri = M.triangle_total(pairs)
-    files = read_table(spark, root, "graph_files").select(
-        F.col("file_path").alias("graph_id"), (F.col("size_bytes") / F.lit(1048576.0)).alias("size_mib")
-    )
+    sizes = files.select(F.col("file_path").alias("graph_id"), (F.col("size_bytes") / F.lit(1048576.0)).alias("size_mib"))
     g = F.col("graph_id")
     zero = F.lit(0).cast("bigint")
     return (
-        graphs.join(counts, "graph_id", "left")
+        lines.select("graph_id").distinct()
+        .join(M.graph_counts(pairs), "graph_id", "left")
         .join(top, "graph_id", "left")
-        .join(tri, "graph_id", "left")
-        .join(files, "graph_id", "left")
+        .join(M.triangle_total(pairs), "graph_id", "left")
+        .join(sizes, "graph_id", "left")
         .select(
             "graph_id",
             C.graph_category(g).alias("category"),
@@ -131,6 +141,28 @@ def corpus_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> D
     )
 
 
+def corpus_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> DataFrame:
+    """One report row per graph: category, name, size, counts, density, top
+    delta-PageRank and triangle total."""
+    lines = _stored_lines(spark, root, StateStore(spark, "corpus-profile"))
+    return _profile(lines, read_table(spark, root, "graph_files"), tol)
+
+
+def write_corpus_report(spark: SparkSession, root: str, out: str | None = None, tol: float = 0.01) -> DataFrame:
+    """Profiles the corpus into the report kept at ``<out>/report``, a CSV folder with a header, and returns the report.
+    Without ``out``, a new folder below the checkpoint folder is taken.
+
+    Rows of graphs that were reported before are replaced, and those of other graphs stay.  The malformed lines of the corpus,
+    with file and line number, become the current table at ``<out>/rejects``."""
+    store = StateStore(spark, "corpus-lines")
+    out = out or StateStore(spark, "corpus-report").base
+    lines = _stored_lines(spark, root, store)
+    C.malformed_lines(lines).write.parquet(next_version(spark, f"{out}/rejects"))
+    report = upsert_csv(_profile(lines, read_table(spark, root, "graph_files"), tol), f"{out}/report", ["graph_id"])
+    store.clear()
+    return report
+
+
 def corpus_distinct_vertices_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
     """Estimated distinct endpoints per graph from one HLL sketch pass.
 

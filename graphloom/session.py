@@ -77,3 +77,7 @@ class StateStore:
         path = f"{self.base}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        """Removes everything this store has written; DataFrames that read from it can no longer be used."""
+        _hadoop_delete(self.spark, self.base)

@@ -14,10 +14,12 @@ line is malformed: ``fields`` when it has fewer than two fields, else ``number``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.numbers import parse_long
+from graphloom.session import StateStore
+from graphloom.sources.text_files import number_lines, read_lines
 
 GRAPH = "graph_id"
 
@@ -152,3 +154,19 @@ def write_edge_lists(edges: DataFrame, out: str) -> None:
     """Writes clean ``src dst`` text, a folder per graph, replacing ``out``."""
     lines = edge_list_lines(edges).select(GRAPH, "line")
     lines.write.mode("overwrite").partitionBy(GRAPH).text(out)
+
+
+def import_edge_files(spark: SparkSession, folder: str, out: str) -> None:
+    """Loads every ``.txt`` file below ``folder`` (gzip files too) and writes two Parquet tables below the new folder
+    ``out``: ``edges`` ``(graph_id, pos, src, dst)`` and ``rejects`` ``(graph_id, pos, line, reason)``.
+
+    ``graph_id`` is the path below ``folder`` and ``pos`` the line's number in its file, whatever its size.  Each file is
+    read once."""
+    store = StateStore(spark, "edge-files")
+    parsed = classify_lines(read_lines(spark, folder, "*.txt*").withColumnRenamed("file", GRAPH))
+    malformed = F.col("status").isin("fields", "number")
+    lines = number_lines(store.keep(parsed.withColumn("line", F.when(malformed, F.col("line"))), "lines"), GRAPH)
+    edges = lines.where("status = 'edge'").select(GRAPH, F.col("line_no").alias("pos"), "src", "dst")
+    edges.write.parquet(f"{out}/edges")
+    malformed_lines(lines).withColumnRenamed("line_no", "pos").write.parquet(f"{out}/rejects")
+    store.clear()
