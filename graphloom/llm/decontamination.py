@@ -141,12 +141,15 @@ def remove_contamination(
     """``docs`` without benchmark passages, columns as given: hit words are cut out together with
     the separators after them, and documents with more than ``max_hit_percent`` of their words hit go."""
     found = find_contamination(docs, benchmark, id_col, text_col, **options).where("n_hit > 0")
-    hit = found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.first("hits").alias("_hits"), (F.first("n_hit") * 100 > F.first("n_words") * max_hit_percent).alias("_drop")
+    hit = found.groupBy(F.col(id_col).alias("id"), "text_hash").agg(
+        F.first("hits").alias("hits"), (F.first("n_hit") * 100 > F.first("n_words") * max_hit_percent).alias("goes")
     )
-    joined = docs.join(hit, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(_WORD_AND_GAP), F.lit(1))
-    left = F.filter(pieces, lambda _, i: ~F.exists("_hits", lambda r: (r["first"] <= i) & (i <= r["last"])))
-    lead = F.regexp_extract(F.col(text_col), "^" + _SEPARATORS, 0)
-    cut = F.when(F.col("_hits").isNotNull(), F.concat(lead, F.array_join(left, ""))).otherwise(F.col(text_col))
-    return joined.where(~F.coalesce("_drop", F.lit(False))).withColumn(text_col, cut).select(*docs.columns)
+    # The row travels as one column, so its names cannot clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col(f"row.`{text_col}`")
+    joined = rows.join(hit, F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
+    pieces = F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(1))
+    left = F.filter(pieces, lambda _, i: ~F.exists("hits", lambda r: (r["first"] <= i) & (i <= r["last"])))
+    lead = F.regexp_extract(text, "^" + _SEPARATORS, 0)
+    cut = F.when(F.col("hits").isNotNull(), F.concat(lead, F.array_join(left, ""))).otherwise(text)
+    return joined.where(~F.coalesce("goes", F.lit(False))).select(*[cut.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

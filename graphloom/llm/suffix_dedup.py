@@ -394,10 +394,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with repeated bytes cut out of ``text_col``; characters cut in half at an edge go as a whole."""
     found = find_repeats(docs, id_col, text_col, length, words)
     halves = F.udf(lambda b: bytes(b).decode("utf-8", "ignore"), "string")
-    left = found.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), halves("kept").alias("_kept"))
-    same = F.col(f"d.{id_col}").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("_hash"))
+    left = found.select(F.col(id_col).alias("id"), "text_hash", halves("kept").alias("kept")).alias("cut")
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("cut.id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("cut.text_hash"))
     joined = docs.alias("d").join(left, same, "left")
-    return joined.select(*[F.coalesce("_kept", F.col(f"d.{c}")).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
+    return joined.select(*[F.coalesce("cut.kept", F.col(f"d.{c}")).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, words: int | None = None) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from graphloom_testing import dataset
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from graphloom.llm import decontamination, mixing, simhash, suffix_dedup
+from graphloom.llm import decontamination, mixing, queries, simhash, suffix_dedup
 
 SCHEMA = "doc_id long, text string"
 
@@ -187,3 +190,45 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
 ])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_named_like_inner_ones_survive(spark):
+    """Every name that the operators use themselves may also be a column of the documents."""
+    names = ["n_docs", "_kept", "_hits", "_id", "_hash", "_drop", "hits", "id", "row", "kept", "goes", "offset", "spot", "block", "of"]
+    texts = [_words(1, 120), _words(1, 120) + " " + _words(2, 80), _words(3, 60), None]
+    rows = [(i, t, "s", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    benchmark = spark.createDataFrame([("item", " ".join(texts[2].split()[:20]))], "item_id string, text string")
+    for result in (
+        suffix_dedup.remove_repeats(docs, words=51), decontamination.remove_contamination(docs, benchmark), mixing.schedule_documents(docs)
+    ):
+        assert result.columns[: len(docs.columns)] == docs.columns
+        got = {r.doc_id: [r[n] for n in names] for r in result.collect()}
+        assert got == {i: [f"{n}{i}" for n in names] for i in range(4)}
+
+
+def test_pipeline_keeps_training_order_and_cleans_up(spark, tmp_path):
+    docs = [(i, " ".join(_words(i, 12) + "." for i in range(20 * i, 20 * i + 20)), "en", f"s{i % 3}", 0) for i in range(300)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("none", "x y z")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        mix = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        spark.conf.set(setting, "true")
+    positions = [r.position for r in mix.collect()]
+    assert len(positions) > 300 and positions == sorted(positions)
+    assert [p.name.split("-")[:2] for p in set(root.iterdir()) - before] == [["corpus", "pipeline"]]
+
+
+def test_reported_passages_equal_brute_force(spark):
+    """The report at its 400 bytes, over all documents of the smallest dataset."""
+    folder = dataset("sf0.001")
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    brute = _brute_repeats(texts, 400)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in queries.repeated_passages(spark, folder).collect()}
+    want = {d: (0, 0, t) for d, t in texts.items()} | brute
+    assert len(brute) > 10 and got == {d: (len(texts[d]), n, runs, hashlib.sha256(kept).hexdigest()) for d, (n, runs, kept) in want.items()}
