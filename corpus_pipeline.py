@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm import decontamination, line_quality, mixing, simhash, suffix_dedup
-from graphloom.session import StateStore
+from graphloom.session import StateStore, passing_state
 from graphloom.sources.tables import read_table
 
 #: Passages of this many words may stand in the corpus once only.
@@ -74,9 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the table ``documents``; only the last step's files remain."""
+    """The training mix of the table ``documents``, in training order; only the last step's files remain."""
     store = StateStore(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store.cut(stage(spark, docs, sf_dir))
-    return docs
+        with passing_state():
+            docs = store.cut(stage(spark, docs, sf_dir))
+    # Files are read in order of size, so the order is made again.
+    return docs.orderBy("position")
