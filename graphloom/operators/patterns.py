@@ -9,7 +9,7 @@ evaluates.  Solutions are sets (distinct rows).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +71,66 @@ def match_patterns(statements: DataFrame, patterns: Sequence[Pattern]) -> DataFr
     return result.distinct()
 
 
+def expand_term(term: str, prefixes: Mapping[str, str], place: int = 0) -> str:
+    """A term as stored: ``a`` in the predicate's place (1) is ``rdf:type``, and ``prefix:name`` is written out.  Variables,
+    blank nodes, literals and whole IRIs stay."""
+    if place == 1 and term == "a":
+        return RDF_TYPE
+    prefix, colon, name = term.partition(":")
+    return prefixes[prefix] + name if colon and prefix in prefixes and not name.startswith("//") else term
+
+
+def _expand(patterns: Sequence[Pattern], prefixes: Mapping[str, str]) -> list[Pattern]:
+    return [tuple(expand_term(term, prefixes, place) for place, term in enumerate(pattern)) for pattern in patterns]
+
+
+def join_order(patterns: Sequence[Pattern], rows: Mapping[str, int]) -> list[Pattern]:
+    """The patterns, rarest first by the number of ``rows`` of their predicate, each sharing a variable with those before it."""
+    left, known, order = list(patterns), set(), []
+    while left:
+        linked = [p for p in left if not order or known & {t for t in p if _is_var(t)}]
+        if not linked:
+            raise ValueError(f"no variable joins {left} to the other patterns")
+        # A constant subject or object narrows a pattern further.
+        best = min(linked, key=lambda p: (sum(map(_is_var, p)) == 3, rows.get(p[1], sum(rows.values())), sum(map(_is_var, p)), p))
+        left.remove(best)
+        order.append(best)
+        known |= {t for t in best if _is_var(t)}
+    return order
+
+
+def solve_patterns(
+    statements: DataFrame, patterns: Sequence[Pattern], prefixes: Mapping[str, str] | None = None, different: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """Distinct solutions of ``patterns``, written in any order with ``prefixes`` and ``a``; pairs of variables in
+    ``different`` must not be equal."""
+    whole = _expand(patterns, prefixes or {})
+    named = sorted({p for _, p, _ in whole if not _is_var(p)})
+    counts = {r["p"]: r["n"] for r in statements.where(F.col("p").isin(named)).groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = match_patterns(statements, join_order(whole, {p: counts.get(p, 0) for p in named}))
+    for a, b in different:
+        found = found.where(F.col(a.lstrip("?")) != F.col(b.lstrip("?")))
+    return found
+
+
+def fill_template(solutions: DataFrame, template: Sequence[Pattern], prefixes: Mapping[str, str] | None = None) -> DataFrame:
+    """Distinct statements ``(s, p, o)`` of a template filled for every solution.
+
+    ``?name`` takes the solution's value, and ``_:name`` is a fresh blank node for each solution: its label is the MD5 of the name
+    and the solution as JSON, so the same solution always yields the same node."""
+    solution = F.to_json(F.struct(*solutions.columns))
+
+    def value(term: str) -> Column:
+        if _is_var(term):
+            return F.col(term[1:])
+        if term.startswith("_:"):
+            return F.concat(F.lit("_:b"), F.md5(F.concat(F.lit(term[2:] + ":"), solution)))
+        return F.lit(term)
+
+    rows = [F.struct(*(value(t).alias(c) for t, c in zip(line, "spo"))) for line in _expand(template, prefixes or {})]
+    return solutions.select(F.inline(F.array(*rows))).distinct()
+
+
 def drug_star(statements: DataFrame, vocab: Vocabulary = Vocabulary()) -> DataFrame:
     """``(d, d_name, i)``: typed drugs with a title taking part in an interaction."""
     return match_patterns(
@@ -130,37 +190,25 @@ def reify_bindings(
     return bindings.select(F.inline(rows)).distinct()
 
 
-def construct_bindings(bindings: DataFrame, vocab: Vocabulary = Vocabulary()) -> DataFrame:
-    """Fills the interaction construct template per binding: the edge typed Edge
-    with source and target, each drug typed Node and owning a fresh blank-node
-    attribute for ``graphdl:id`` whose value is the drug's name.
-
-    A blank node is named from the MD5 of its template slot and the binding as
-    JSON, so the same binding always yields the same node and different bindings
-    never share one."""
-    sol = F.to_json(F.struct("d1", "d1_name", "d2", "d2_name", "i"))
-    b1 = F.concat(F.lit("_:b"), F.md5(F.concat(F.lit("a1:"), sol)))
-    b2 = F.concat(F.lit("_:b"), F.md5(F.concat(F.lit("a2:"), sol)))
-    t = F.lit(RDF_TYPE)
-    g = vocab.gdl
+#: Statements of the interaction graph for one binding: an edge between two nodes that own their names as attributes.
+INTERACTION_TEMPLATE: list[Pattern] = [
+    ("?i", "a", "gdl:Edge"),
+    ("?i", "gdl:source", "?d1"),
+    ("?i", "gdl:target", "?d2"),
+    ("?d1", "a", "gdl:Node"),
+    ("?d1", "gdl:hasAttributeValue", "_:a1"),
+    ("_:a1", "gdl:forAttribute", "gdl:id"),
+    ("_:a1", "gdl:val", "?d1_name"),
+    ("?d2", "a", "gdl:Node"),
+    ("?d2", "gdl:hasAttributeValue", "_:a2"),
+    ("_:a2", "gdl:forAttribute", "gdl:id"),
+    ("_:a2", "gdl:val", "?d2_name"),
+]
 
-    def st(s, p, o):
-        return F.struct(s.alias("s"), p.alias("p"), o.alias("o"))
 
-    rows = F.array(
-        st(F.col("i"), t, F.lit(g("Edge"))),
-        st(F.col("i"), F.lit(g("source")), F.col("d1")),
-        st(F.col("i"), F.lit(g("target")), F.col("d2")),
-        st(F.col("d1"), t, F.lit(g("Node"))),
-        st(F.col("d1"), F.lit(g("hasAttributeValue")), b1),
-        st(b1, F.lit(g("forAttribute")), F.lit(g("id"))),
-        st(b1, F.lit(g("val")), F.col("d1_name")),
-        st(F.col("d2"), t, F.lit(g("Node"))),
-        st(F.col("d2"), F.lit(g("hasAttributeValue")), b2),
-        st(b2, F.lit(g("forAttribute")), F.lit(g("id"))),
-        st(b2, F.lit(g("val")), F.col("d2_name")),
-    )
-    return bindings.select(F.inline(rows)).distinct()
+def construct_bindings(bindings: DataFrame, vocab: Vocabulary = Vocabulary()) -> DataFrame:
+    """Fills the interaction template for each binding ``(d1, d1_name, d2, d2_name, i)``."""
+    return fill_template(bindings.select("d1", "d1_name", "d2", "d2_name", "i"), INTERACTION_TEMPLATE, {"gdl": vocab.graphdl})
 
 
 def interaction_edges(bindings: DataFrame) -> DataFrame:

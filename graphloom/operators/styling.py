@@ -18,11 +18,11 @@ def style_vertices(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Scales ``measure`` linearly within each graph to ``size`` and a blue-to-red
-    colour ``(r, g, b)``; when all values of a graph tie, every vertex gets the
+    colour ``(r, g, b)``; when all values of a graph tie, but for rounding, every vertex gets the
     midpoint.  Per-graph minimum and maximum are a small aggregate joined back."""
     k = list(keys)
     bounds = measured.groupBy(*k).agg(F.min(measure).alias("_lo"), F.max(measure).alias("_hi"))
-    s = F.when(F.col("_hi") > F.col("_lo"), (F.col(measure) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(
+    s = F.when(F.col("_hi") - F.col("_lo") > 1e-12 * F.abs("_hi"), (F.col(measure) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(
         F.lit(0.5)
     )
     return (

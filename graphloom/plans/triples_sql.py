@@ -94,3 +94,21 @@ SELECT i, max({'a': d1, 'b': d2}).a AS src, max({'a': d1, 'b': d2}).b AS dst
 FROM pairs GROUP BY i
 """
 )
+
+DRUG_TARGET_GRAPH_SQL = (
+    "WITH "
+    + PARSED_TRIPLES_CTE.rstrip().rstrip(",")
+    + r""",
+titled AS (
+    SELECT DISTINCT part.s AS e, part.o AS i, kind.o AS kind
+    FROM stmts part
+    JOIN stmts name ON name.s = part.s AND name.p = 'http://vocab.example.org/pharma#title'
+    JOIN stmts kind ON kind.s = part.s AND kind.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+    WHERE part.p = 'http://vocab.example.org/pharma#interactor-in'
+)
+SELECT d.e AS drug, t.e AS target, count(DISTINCT d.i) AS interactions
+FROM titled d JOIN titled t ON t.i = d.i
+WHERE d.kind = 'http://vocab.example.org/pharma#Drug' AND t.kind = 'http://vocab.example.org/pharma#Target' AND d.e <> t.e
+GROUP BY 1, 2
+"""
+)

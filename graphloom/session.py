@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +50,23 @@ def _hadoop_delete(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+_passing: ContextVar[list[StateStore] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_state() -> Iterator[None]:
+    """Removes, at the end of the block, what the stores created inside it have written.  Results that read from them
+    must be stored elsewhere before."""
+    stores: list[StateStore] = []
+    token = _passing.set(stores)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for store in stores:
+            store.clear()
+
+
 class StateStore:
     """Writes successive states of a loop to Parquet and reads them back.
 
@@ -61,6 +81,9 @@ class StateStore:
         self.base = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
         self._last: str | None = None
         self._step = 0
+        stores = _passing.get()
+        if stores is not None:
+            stores.append(self)
 
     def cut(self, df: DataFrame) -> DataFrame:
         self._step += 1
