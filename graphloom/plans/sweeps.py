@@ -65,7 +65,7 @@ def sweep_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> Da
 
 def write_sweep_report(spark: SparkSession, root: str, out: str) -> None:
     """Writes the profile as CSV with headers into the folder ``out``."""
-    sweep_graph_profile(spark, root).write.mode("overwrite").option("header", True).csv(out)
+    sweep_graph_profile(spark, root).write.option("header", True).csv(out)
 
 
 def random_graph_visualisation(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:

@@ -144,16 +144,16 @@ def edge_list_lines(edges: DataFrame) -> DataFrame:
 
 
 def write_edge_tables(edge_lines: DataFrame, edges: str, rejects: str) -> None:
-    """Writes the typed edges, a folder per graph, and the malformed lines with their reason, replacing both."""
+    """Writes the typed edges, a folder per graph, and the malformed lines with their reason, to new folders."""
     typed = parse_edges(edge_lines)
-    typed.repartition(GRAPH, F.pmod(F.xxhash64("line_no"), F.lit(16))).write.mode("overwrite").partitionBy(GRAPH).parquet(edges)
-    reject_lines(edge_lines).write.mode("overwrite").parquet(rejects)
+    typed.repartition(GRAPH, F.pmod(F.xxhash64("line_no"), F.lit(16))).write.partitionBy(GRAPH).parquet(edges)
+    reject_lines(edge_lines).write.parquet(rejects)
 
 
 def write_edge_lists(edges: DataFrame, out: str) -> None:
-    """Writes clean ``src dst`` text, a folder per graph, replacing ``out``."""
+    """Writes clean ``src dst`` text, a folder per graph, to the new folder ``out``."""
     lines = edge_list_lines(edges).select(GRAPH, "line")
-    lines.write.mode("overwrite").partitionBy(GRAPH).text(out)
+    lines.write.partitionBy(GRAPH).text(out)
 
 
 def import_edge_files(spark: SparkSession, folder: str, out: str) -> None:
