@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from graphloom.operators import pagerank as PR
 from graphloom.sources import corpus as C
@@ -44,9 +45,13 @@ def test_edge_tables_and_lists_read_back(spark, tmp_path):
     raw = [("c/x.txt", 1, "1 2"), ("c/x.txt", 2, "bad"), ("c/y.txt", 1, "3\t4"), ("c/y.txt", 2, "# note")]
     lines = spark.createDataFrame(raw, "file_path string, line_no long, line string")
     edges, rejects, text = (str(tmp_path / n) for n in ("edges", "rejects", "text"))
-    for _ in range(2):
-        C.write_edge_tables(lines, edges, rejects)
-        C.write_edge_lists(C.parse_edges(lines), text)
+    C.write_edge_tables(lines, edges, rejects)
+    C.write_edge_lists(C.parse_edges(lines), text)
+    # A folder that is already there is refused and stays as it is.
+    with pytest.raises(AnalysisException):
+        C.write_edge_tables(lines.limit(0), edges, rejects)
+    with pytest.raises(AnalysisException):
+        C.write_edge_lists(C.parse_edges(lines.limit(0)), text)
     assert sorted((r.graph_id, r.src, r.dst) for r in spark.read.parquet(edges).collect()) == [("c/x.txt", 1, 2), ("c/y.txt", 3, 4)]
     assert [r.line for r in spark.read.parquet(rejects).collect()] == ["bad"]
     assert sorted((r.graph_id, r.value) for r in spark.read.text(text).collect()) == [("c/x.txt", "1 2"), ("c/y.txt", "3 4")]
