@@ -18,11 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import StateStore
-
 KEYS = ("graph_id",)
-#: Neighbours of a vertex that one join key holds.
-HUB_BLOCK = 1024
 
 
 def _k(keys: Sequence[str]) -> list[str]:
@@ -127,25 +123,33 @@ def neighbourhood(edges: DataFrame, hops: int, keys: Sequence[str] = KEYS) -> Da
     """Vertices within ``hops`` undirected steps: ``(key..., id, nbr, dist)`` with
     ``nbr != id`` and ``dist`` the shortest path length.
 
-    Breadth-first: each pass joins the newest frontier to the adjacency on the frontier vertex and removes
-    pairs already reached.  The neighbours of a hub are dealt to blocks of about ``HUB_BLOCK``, and each
-    block is a join key of its own, so the pairs that meet at a hub are made by many tasks.
+    Breadth-first: each pass joins the newest frontier to the adjacency on the
+    frontier vertex and removes pairs already reached (``left_anti``).  Output is
+    the whole neighbourhood; hubs make it large, but no task holds more than one
+    hub's share because the frontier join is an equi-join split by AQE.
     """
     k = _k(keys)
-    adj = StateStore(edges.sparkSession, "neighbourhood").keep(neighbours(edges, keys).filter(F.col("id") != F.col("nbr")), "adjacent")
-    blocks = adj.groupBy(*k, F.col("id").alias("via")).agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).cast("int").alias("blocks"))
-    # Pairs are many more than the rows they come from: an explicit count keeps adaptive execution from merging tasks.
-    tasks = 4 * edges.sparkSession.sparkContext.defaultParallelism
-    block = F.pmod(F.xxhash64("nbr"), F.col("blocks")).cast("int").alias("block")
-    beyond = adj.withColumnRenamed("id", "via").join(blocks, k + ["via"]).select(*k, "via", block, "nbr").repartition(tasks, *k, "via", "block")
-    frontier = found = adj.withColumn("dist", F.lit(1))
+    adj = neighbours(edges, keys).filter(F.col("id") != F.col("nbr"))
+    reached = adj.withColumn("dist", F.lit(1))
+    frontier = reached
+    parts = [reached]
     for step in range(2, hops + 1):
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        reached = frontier.select(*k, "id", F.col("nbr").alias("via")).join(blocks, k + ["via"]).select(*k, "id", "via", every_block)
-        met = reached.repartition(tasks, *k, "via", "block").join(beyond, k + ["via", "block"]).where("id <> nbr").select(*k, "id", "nbr").distinct()
-        frontier = met.join(found.select(*k, "id", "nbr"), k + ["id", "nbr"], "left_anti").withColumn("dist", F.lit(step))
-        found = found.unionByName(frontier)
-    return found.select(*k, "id", "nbr", F.col("dist").cast("int").alias("dist"))
+        nxt = (
+            frontier.select(*k, "id", F.col("nbr").alias("via"))
+            .join(adj.select(*k, F.col("id").alias("via"), F.col("nbr").alias("nbr")), k + ["via"])
+            .select(*k, "id", "nbr")
+            .filter(F.col("id") != F.col("nbr"))
+            .distinct()
+        )
+        seen = parts[0].select(*k, "id", "nbr")
+        for p in parts[1:]:
+            seen = seen.unionByName(p.select(*k, "id", "nbr"))
+        frontier = nxt.join(seen, k + ["id", "nbr"], "left_anti").withColumn("dist", F.lit(step))
+        parts.append(frontier)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*k, "id", "nbr", F.col("dist").cast("int").alias("dist"))
 
 
 def simple_undirected(edges: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
