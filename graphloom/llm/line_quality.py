@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
-Lines are judged on their own: navigation menus, boilerplate phrases, shouted or
-symbol-littered lines and stuttered words fail.  Only menus with one item a line are judged
+Lines are judged on their own: navigation menus, boilerplate phrases with little else beside them,
+shouted or symbol-littered lines and stuttered words fail.  Only menus with one item a line are judged
 together, as runs of very short lines without a full stop.  Failed lines are removed, and a
 document that loses too large a part of its words is rejected as a whole.  A base
 check on document length and repeated three-word windows comes before the verdict.
@@ -45,21 +45,27 @@ def _phrases(*patterns: str) -> re.Pattern[bytes]:
     return re.compile("|".join(patterns).translate(plain).encode())
 
 
-#: Phrases of page furniture in English, German, French and Spanish; a short line holding one carries no prose.
-_BOILERPLATE = _phrases(
+#: Notices of page furniture in English, German, French and Spanish.
+_NOTICES = _phrases(
     "all rights reserved|cookie (?:policy|settings)|accept (?:all )?cookies|privacy policy|terms of (?:use|service)",
-    "enable javascript|sign (?:in|up) (?:to|for|now)|log in to|subscribe to our|share (?:on|this)|skip to (?:main )?content",
-    "back to top|click here|read more",
+    "enable javascript|subscribe to our|skip to (?:main )?content|back to top",
     "alle rechte vorbehalten|cookie-(?:richtlinie|einstellungen)|cookies (?:akzeptieren|zulassen)|datenschutz(?:erklärung|richtlinie|hinweis)",
-    "nutzungsbedingungen|javascript (?:zu )?aktivieren|jetzt (?:anmelden|registrieren)|newsletter (?:abonnieren|anmelden)|zum (?:haupt)?inhalt springen",
-    "nach oben springen|zurück nach oben|hier klicken|klicken sie hier|weiterlesen|mehr lesen|(?:auf|bei) facebook teilen",
+    "nutzungsbedingungen|javascript (?:zu )?aktivieren|newsletter (?:abonnieren|anmelden)|zum (?:haupt)?inhalt springen",
+    "nach oben springen|zurück nach oben|(?:auf|bei) facebook teilen",
     "tous droits réservés|politique de (?:confidentialité|cookies)|politique relative aux cookies|accepter (?:tous )?les cookies|paramètres des cookies",
-    "conditions (?:générales )?d['’]utilisation|mentions légales|activer javascript|abonnez-vous|inscrivez-vous|partager sur",
-    "aller au contenu|(?:haut de page|retour en haut)|cliquez ici|lire la suite|en savoir plus",
+    "conditions (?:générales )?d['’]utilisation|mentions légales|activer javascript|aller au contenu|retour en haut",
     "todos los derechos reservados|política de (?:privacidad|cookies)|aceptar (?:todas )?(?:las )?cookies|configuración de cookies",
-    "(?:términos|condiciones) de (?:uso|servicio)|aviso legal|(?:activar|active|activa) javascript|iniciar sesión|suscríbe(?:te|se) a|compartir en",
-    "(?:saltar|ir) al contenido|volver arriba|ha(?:ga|z) clic aquí|leer más|seguir leyendo",
+    "(?:términos|condiciones) de (?:uso|servicio)|aviso legal|(?:activar|active|activa) javascript|(?:saltar|ir) al contenido|volver arriba",
 )
+#: Invitations to click in the same languages.  Sentences use these words too, so they must open the line.
+_INVITATIONS = _phrases(
+    "sign (?:in|up) (?:to|for|now)|log in to|share (?:on|this)|click here|read more",
+    "jetzt (?:anmelden|registrieren)|hier klicken|klicken sie hier|weiterlesen|mehr lesen",
+    "abonnez-vous|inscrivez-vous|partager sur|haut de page|cliquez ici|lire la suite|en savoir plus",
+    "iniciar sesión|suscríbe(?:te|se) a|compartir en|ha(?:ga|z) clic aquí|leer más|seguir leyendo",
+)
+_BEFORE_INVITATION = re.compile(rb"(?:[^a-z\x80-\xff]|\xc2.|\xe2..)*(?:(?:please|bitte|veuillez|por favor),?\s+)?")
+_WORDS_AFTER_INVITATION = 4
 _BOILERPLATE_WORDS = 25
 _LITTER = b"#*$%&<>|~^=_!?"
 _LITTERED = re.compile(rb"[#*$%&<>|~^=_]{2,}$|!{2,}$|\?{2,}$")
@@ -107,13 +113,23 @@ def menu_lines(lines: list[bytes]) -> set[int]:
     return found
 
 
+def _is_furniture(line: bytes) -> bool:
+    """Whether a lower-case line is a notice or an invitation to click with little else in it."""
+    said = sum(len(x.split()) for x in _NOTICES.findall(line))
+    rest = len(_NOTICES.sub(b" ", line).split()) if said else len(line.split())
+    if said and rest <= 2 * said + 1:
+        return True
+    invited = _INVITATIONS.match(line, _BEFORE_INVITATION.match(line).end())
+    return invited is not None and rest - len(invited[0].split()) <= _WORDS_AFTER_INVITATION
+
+
 def line_failure(line: bytes) -> str | None:
     """Why a line fails (``navigation``, ``boilerplate``, ``punctuation`` or ``stutter``), or None."""
     words = line.split()
     n = len(words)
     if not n:
         return None
-    if n <= _BOILERPLATE_WORDS and _BOILERPLATE.search(line.lower()):
+    if n <= _BOILERPLATE_WORDS and _is_furniture(line.lower()):
         return "boilerplate"
     if any(map(line.__contains__, _SEPARATOR)) and _is_menu(line):
         return "navigation"

@@ -30,6 +30,7 @@ def test_lines_fail_before_documents(spark):
 @pytest.mark.parametrize("furniture", [
     "Home|News|Sport|Travel|Shop", "Home| News| Sport| Travel", "Home | About | Contact", "Inicio » Noticias » Fútbol", "Home\nNews\n\nAbout us\nContact",
     "Alle Rechte vorbehalten.", "Lire la suite", "POLÍTICA DE PRIVACIDAD", "Datenschutzerklärung",
+    "» Lire la suite", "Please enable JavaScript to view this page", "Click here to subscribe to our newsletter", "© 2020 Acme Inc. All rights reserved.",
 ])
 def test_page_furniture_is_removed(furniture):
     prose = " ".join(f"word{i} follows another." for i in range(40))
@@ -40,8 +41,9 @@ def test_page_furniture_is_removed(furniture):
 @pytest.mark.parametrize("line", [
     "Il dit « oui » et « non » puis « peut-être ».", "Use and/or choose it/them by 12/05/2020.", "See http://example.com/a/b/c now", "<b>So</b> <i>it</i> <u>is</u>",
     "El col·legi és intel·ligent i col·labora", "Yes.\nNo.\nWhy?\nWell.\nSo.", "Chapter One\nThe river runs past the mill.\nThe End",
+    "I wanted to read more about the history of the old town.", "We share this view with most of our readers.", "Nous voulons en savoir plus.",
 ])
-def test_prose_with_separators_stays(line):
+def test_prose_stays(line):
     assert line_quality.judge(line)[-1] == line
 
 
