@@ -1,78 +1,137 @@
 """Finding the licence of every file in a tree.
 
-Lines that speak of a licence are compared to template statements by the cosine of their TF-IDF
-vectors; the best template above a threshold is the file's own licence.  A licence file also
-speaks for its directory: files without a statement of their own inherit from the nearest ancestor
+Whole licence files, whole headers (blocks between blank lines) and single statements that speak of a licence are compared
+to template texts by the cosine of their TF-IDF vectors; the best template above a threshold is the file's own licence.  A
+licence file also speaks for its directory: files without a statement of their own inherit from the nearest ancestor
 directory that has one.  Vectors are sparse rows joined on terms, and ancestors are path joins.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.license_templates import RESERVED, TEMPLATES
+from graphloom.session import StateStore
+
 MIN_COSINE = 0.7
-#: Statements as they stand in file headers and licence files, by SPDX identifier.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-    ("proprietary", "All rights reserved"),
+#: A text is compared if it holds one of these.
+_SPEAKS = (
+    r"(?i)licen[cs]e|all rights reserved|public domain|redistribution and use|permission is hereby granted|permission to use|free software"
+    r"|\b[al]?gpl|\bcc[ -]by\b|\bcc0\b|creative commons"
+)
+_LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-._][^/]*)?$"
+#: Comment signs at the beginnings of lines.
+_MARGIN = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)?[ \t]*"
+#: Different spellings of the same words, replaced in this order in lower-case text.
+_SPELLINGS = (
+    (r"\b([al]?)gpl[- ]?v?(?=[0-9])", "$1gpl "),
+    (r"\bagpl\b", "gnu affero general public license"),
+    (r"\blgpl\b", "gnu lesser general public license"),
+    (r"\bgpl\b", "gnu general public license"),
+    (r"\b(?:version|v\.?) ?(?=[0-9])", " "),
+    (r"\b([0-9]+)\.0\b", "$1"),
+    (r"\blicen[cs]e[sd]?\b|\blicensing\b", "license"),
 )
-#: A line is a statement to compare if it holds one of these.
-_SPEAKS = r"(?i)licen[cs]e|all rights reserved|public domain|redistribution and use|permission is hereby granted|free software"
-_LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.(txt|md|rst))?$"
+#: Words that say nothing about which licence it is.
+_PLAIN_WORDS = (
+    "a an and any are as at be for from in is it its of on or that the these this to under with you your spdx identifier "
+    "code file package program project software work available distributed made provided published released"
+).split()
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9.]+|\.(?![0-9])"), lambda t: t != "")
+    said = F.lower(F.regexp_replace(text, r"\s+", " "))
+    for pattern, word in _SPELLINGS:
+        said = F.regexp_replace(said, pattern, word)
+    return F.filter(F.split(said, r"[^a-z0-9.]+|\.(?![0-9])"), lambda t: (t != "") & ~t.isin(_PLAIN_WORDS))
+
+
+def _notices(path: Column, text: Column) -> Column:
+    """Array of ``(scope, said)``: 3 the whole of a licence file, 2 blocks between blank lines, 1 lines and sentences."""
+    blocks = F.filter(F.split(text, r"\r?\n[ \t\r]*\n"), lambda b: b.rlike(_SPEAKS))
+    bare = F.transform(blocks, lambda b: F.regexp_replace(b, _MARGIN, ""))
+    lines = F.flatten(F.transform(bare, lambda b: F.split(b, "\n")))
+    sentences = F.flatten(F.transform(bare, lambda b: F.split(F.replace(b, F.lit("\n"), F.lit(" ")), r"(?<=[.;!?])\s+(?=\p{Lu})")))
+    single = F.flatten(F.transform(lines, lambda x: F.split(x, r"(?<=[.;!?])\s+(?=\p{Lu})")))
+
+    def of(scope: int, said: Column) -> Column:
+        return F.transform(said, lambda x: F.struct(F.lit(scope).alias("scope"), x.alias("said")))
 
+    whole = F.when(F.regexp_extract(path, r"([^/]*)$", 1).rlike(_LICENSE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
+    statements = F.filter(F.array_union(single, sentences), lambda x: x.rlike(_SPEAKS))
+    return F.concat(of(3, whole), of(2, bare), of(1, statements))
 
-def _vectors(texts: DataFrame, keys: list[str], weights: DataFrame, unseen: float) -> DataFrame:
-    """``(*keys, term, w)``: unit TF-IDF vectors of column ``statement``."""
-    counted = texts.select(*keys, F.explode(_terms(F.col("statement"))).alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
-    weighed = counted.join(weights, "term", "left").select(*keys, "term", (F.col("tf") * F.coalesce("idf", F.lit(unseen))).alias("w"))
-    norms = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return weighed.join(norms, keys).select(*keys, "term", (F.col("w") / F.col("norm")).alias("w"))
+
+def _likeness(notices: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """``(notice, cosine, detail, license)``: the best template of every notice that has one.
+
+    Rarity is counted over all notices and the templates, for the words of the templates; other words weigh like the
+    average of those.  All that leaves Spark is one count for each such word."""
+    spark = notices.sparkSession
+    given = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(templates)], "template int, said string")
+    known = {r.template: Counter(r.terms) for r in given.select("template", _terms(F.col("said")).alias("terms")).collect()}
+    spread = Counter(t for counts in known.values() for t in counts)
+    vocabulary = spark.createDataFrame([(t,) for t in spread], "term string")
+    counted = notices.select("notice", F.explode("terms").alias("term")).groupBy("notice", "term").agg(F.count(F.lit(1)).alias("tf"))
+    held = {r.term: r.n for r in counted.join(F.broadcast(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = 1 + len(templates) + notices.count()
+    idf = {t: 1 + math.log(total / (1 + n + held.get(t, 0))) for t, n in spread.items()}
+    other = sum(idf.values()) / len(idf)
+
+    columns: dict[str, list] = defaultdict(list)
+    for k, counts in known.items():
+        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
+        for t, n in counts.items():
+            columns[t].append((k, n * idf[t] / norm))
+    weights = spark.createDataFrame([(t, idf[t], columns[t]) for t in idf], "term string, idf double, held array<struct<template int, v double>>")
+    w = F.col("tf") * F.coalesce("idf", F.lit(other))
+    vectors = counted.join(F.broadcast(weights), "term", "left").groupBy("notice").agg(
+        F.sqrt(F.sum(w * w)).alias("norm"),
+        F.sqrt(F.sum(F.when(F.col("idf").isNotNull(), w * w))).alias("shared"),
+        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct(w.alias("w"), "held"))).alias("parts"),
+    )
+    # No cosine exceeds the share of a vector that lies in words of the templates.
+    near = vectors.where(F.col("shared") >= min_cosine * F.col("norm") * 0.999999).select("notice", "norm", F.explode("parts").alias("part"))
+    products = near.select("notice", "norm", F.col("part.w").alias("w"), F.inline("part.held"))
+    cosines = products.groupBy("notice", "template").agg(F.round(F.sum(F.col("w") * F.col("v")) / F.max("norm"), 6).alias("cosine"))
+    names = spark.createDataFrame([(k, sum(known[k].values()), name) for k, (name, _) in enumerate(templates)], "template int, detail int, license string")
+    best = cosines.where(F.col("cosine") >= min_cosine).join(F.broadcast(names), "template").groupBy("notice")
+    return best.agg(F.max(F.struct("cosine", "detail", "license")).alias("best")).select("notice", "best.*")
 
 
-def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
+def scan_licenses(
+    files: DataFrame,
+    path_col: str = "path",
+    text_col: str = "text",
+    min_cosine: float = MIN_COSINE,
+    templates: Iterable[tuple[str, str]] = TEMPLATES,
+) -> DataFrame:
     """``(path_col, own_license, cosine, license, inherited_from)`` for every distinct path.
 
-    ``own_license`` is the template most like a statement in the file, ties by name; ``license`` is that or the one
-    inherited from the directory ``inherited_from``.  Both are null where nothing is found.  Null texts state nothing;
-    rows with a null path are left out; rows sharing a path are one file.
+    ``own_license`` is the template most like what the file says.  A whole licence file goes before a header and that
+    before a single statement; ties go to the longer template, then to the later name; "all rights reserved" counts only
+    where nothing else is said.  ``license`` is that or the one inherited from the directory ``inherited_from``.  Both are
+    null where nothing is found.  Null texts state nothing; rows with a null path are left out; rows sharing a path are one
+    file.  ``templates`` are pairs of a licence and a text, a list that fits the driver.
     """
-    spark = files.sparkSession
     placed = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    lines = placed.where(F.col("text").rlike(_SPEAKS)).select("path", F.explode(F.split("text", "\n")).alias("statement")).where(F.col("statement").rlike(_SPEAKS))
-    stated = lines.withColumn("line", F.xxhash64("statement"))
-    distinct = stated.select("line", "statement").dropDuplicates(["line"])
-    templates = spark.createDataFrame([(k, *t) for k, t in enumerate(TEMPLATES)], "template int, license string, statement string")
-    terms = templates.select("template", F.explode(F.array_distinct(_terms(F.col("statement")))).alias("term"))
-    n = len(TEMPLATES)
-    weights = terms.groupBy("term").agg((F.log(F.lit(1.0 + n) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
-    unseen = math.log(1 + n) + 1
-    known = _vectors(templates, ["template"], weights, unseen).withColumnRenamed("w", "v")
-    cosines = _vectors(distinct, ["line"], weights, unseen).join(known, "term").groupBy("line", "template").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
-    named = cosines.where(F.col("cosine") >= min_cosine).join(templates.select("template", "license"), "template")
-    best = named.groupBy("line").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    own = stated.join(best, "line").groupBy("path").agg(F.max("best").alias("best"))
+    said = placed.where(F.col("text").rlike(_SPEAKS)).select("path", F.inline(_notices(F.col("path"), F.col("text"))))
+    termed = said.select("path", "scope", _terms(F.col("said")).alias("terms")).where(F.size("terms") > 0)
+    store = StateStore(files.sparkSession, "licenses")
+    stated = store.keep(termed.select("path", "scope", F.xxhash64("terms").alias("notice"), "terms"), "notices")
+    distinct = store.keep(stated.select("notice", "terms").dropDuplicates(["notice"]), "distinct")
+    found = _likeness(distinct, list(templates), min_cosine)
+    rank = F.struct((F.col("license") != RESERVED).alias("granted"), "scope", "cosine", "detail", "license")
+    own = stated.select("path", "scope", "notice").join(found, "notice").groupBy("path").agg(F.max(rank).alias("best"))
 
     folder = F.regexp_replace("path", r"[^/]*$", "")
-    given = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENSE_FILE)).groupBy(folder.alias("folder")).agg(F.max("best.license").alias("given"))
+    speaking = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENSE_FILE))
+    given = speaking.groupBy(folder.alias("folder")).agg(F.max("best").alias("given"))
     paths = placed.select("path").distinct()
     parts = F.split("folder", "/")
     upward = F.transform(
@@ -80,7 +139,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
         lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.when(i > 0, "/").otherwise("")),
     )
     folders = paths.select(folder.alias("folder")).distinct().select("folder", F.explode(upward).alias("ancestor"))
-    nearest = folders.join(given.withColumnRenamed("folder", "ancestor"), "ancestor").groupBy("folder").agg(F.max_by(F.struct("ancestor", "given"), F.length("ancestor")).alias("near"))
+    above = folders.join(given.select(F.col("folder").alias("ancestor"), F.col("given.license").alias("given")), "ancestor")
+    nearest = above.groupBy("folder").agg(F.max_by(F.struct("ancestor", "given"), F.length("ancestor")).alias("near"))
     return (
         paths.withColumn("folder", folder).join(own, "path", "left").join(nearest, "folder", "left")
         .select(

@@ -143,6 +143,31 @@ def test_licences_are_found_and_inherited(spark):
     assert got["a/b/c/y.py"].inherited_from == "a/b/" and got["q.txt"].own_license is None
 
 
+def test_ordinary_headers_are_recognised(spark):
+    widgets = "/*\n * Widgets for made-up forms\n * Copyright 2020 Jane Doe. All rights reserved.\n *\n * Licensed under the Apache License, Version 2.0\n */\nint x;"
+    said = {
+        "This file is licensed under the MIT License.": "MIT", "MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "GPL-2.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0", "GNU AFFERO GENERAL PUBLIC LICENSE": "AGPL-3.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "Released under GPLv3.": "GPL-3.0", widgets: "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE": "GPL-1.0-or-later", "Copyright (c) 2015 Jane Doe. All rights reserved.": "proprietary",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "SPDX-License-Identifier: Zlib": None,
+        "She got the job after she passed her license exam at MIT.": None, "The MIT License is popular among young developers.": None,
+        "A licence is needed for fishing in public waters.": None, "The city put the new park in the public domain.": None,
+    }
+    files = spark.createDataFrame([(f"{k}/x", text) for k, text in enumerate(said)], "path string, text string")
+    got = {r.path: r.own_license for r in licenses.scan_licenses(files).collect()}
+    assert {text: got[f"{k}/x"] for k, text in enumerate(said)} == said
+
+
+def test_whole_licence_files_are_told_apart(spark):
+    texts = [t for t in licenses.TEMPLATES if t[0].startswith("BSD") and len(t[1]) > 100] + [max((t for t in licenses.TEMPLATES if t[0] == "MIT"), key=lambda t: len(t[1]))]
+    # Made-up owners stand above the texts.
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2019 Jane Doe\nAll rights reserved.\n\n{text}") for name, text in texts]
+    got = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert len(got) == 3 and all(r.own_license == r.path.split("/")[0] for r in got)
+
+
 @pytest.mark.parametrize("run", [
     lambda d: line_quality.clean_lines(d),
     lambda d: toxicity.score_toxicity(d, d.select("doc_id", F.lit(1).alias("toxic"))),
