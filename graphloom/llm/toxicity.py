@@ -40,7 +40,8 @@ _STANDS_FOR = {
 _FILLERS = set("*._-~'`^")
 _EDGES = "\"'.,;:?!()[]{}<>«»…"
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(€*._~^-]|[\d@$!|+(€*._~^-].*[^\W\d_]|(.)\1\1")
+_SIGNS = re.compile(r"[\d@$!|+(€*._~^-]")
+_TRIPLED = re.compile(r"(.)\1\1")
 _SYMBOL_TAIL = re.compile(r"([^\w\s])\1+$")
 
 #: Symbols of the character model: 0 for a gap, a to z, and one for every other letter.
@@ -100,15 +101,16 @@ class Restorer:
 
     def decode(self, disguised: str, gap_cost: float = 8.0) -> str:
         """The likeliest reading of a disguised string; it may fall into several words, each further one at ``gap_cost``."""
-        best = {(0, 0): (0.0, "")}
+        # A path is its last character and the path before it, so that states share their beginnings.
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         last = ""
         for c in disguised:
             options = _STANDS_FOR.get(c) or (c if c.isalpha() else "")
             if not options and c not in _FILLERS:
                 options = " "
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-            def offer(state: tuple[int, int], score: float, path: str) -> None:
+            def offer(state: tuple[int, int], score: float, path: tuple | None) -> None:
                 if state not in following or following[state][0] < score:
                     following[state] = score, path
 
@@ -117,11 +119,16 @@ class Restorer:
                     offer((a, b), score - (2.0 if options else 0.0), path)
                 for o in options:
                     k = _code(o)
-                    offer((b, k), score + self._log[a][b][k], path + o)
+                    offer((b, k), score + self._log[a][b][k], (o, path))
                     if b and k:
-                        offer((0, k), score - gap_cost + self._log[a][b][0] + self._log[b][0][k], path + " " + o)
+                        offer((0, k), score - gap_cost + self._log[a][b][0] + self._log[b][0][k], (" " + o, path))
             best, last = following, c
-        return max(((score + self._log[a][b][0], path) for (a, b), (score, path) in best.items()))[1]
+        _, path = max(((score + self._log[a][b][0], path) for (a, b), (score, path) in best.items()), key=lambda end: end[0])
+        read = []
+        while path:
+            said, path = path
+            read.append(said)
+        return "".join(reversed(read))
 
     def words(self, text: str) -> set[str]:
         """The distinct restored words of a text, lower-cased."""
@@ -142,7 +149,7 @@ class Restorer:
 
     def _restore(self, token: str) -> tuple[str, ...]:
         core = _SYMBOL_TAIL.sub("", token.strip(_EDGES))
-        if _DISGUISED.search(core):
+        if _LETTERS.search(core) and _SIGNS.search(core) or _TRIPLED.search(core):
             return (*self.decode(core).split(), *_LETTERS.findall(core))
         return tuple(_LETTERS.findall(core))
 
