@@ -111,23 +111,16 @@ def find_contamination(
         F.first("id").alias("id"),
         F.first("text_hash").alias("text_hash"),
         F.first("n_words").alias("n_words"),
-        F.sort_array(F.collect_list(F.when(F.col("items").isNotNull(), F.struct((F.col("g.start") - 1).alias("first"), (F.col("g.start") + F.col("g.length") - 2).alias("last"))))).alias("found"),
+        F.collect_list(F.when(F.col("items").isNotNull(), F.struct((F.col("g.start") - 1).alias("first"), (F.col("g.start") + F.col("g.length") - 2).alias("last")))).alias("found"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    none = F.array().cast("array<struct<first:int,last:int>>")
-    merged = F.aggregate(
-        "found", none,
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (x["first"] <= F.element_at(done, -1)["last"] + 1),
-            F.concat(
-                F.slice(done, F.lit(1), F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["last"], x["last"]).alias("last"))),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
-    )
-    ranged = per_doc.select("id", "text_hash", "n_words", merged.alias("hits"), "items")
-    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
-    return ranged.select(F.col("id").alias(id_col), "text_hash", "n_words", n_hit.alias("n_hit"), "hits", "items")
+    words_hit = F.sort_array(F.array_distinct(F.flatten(F.transform("found", lambda x: F.sequence(x["first"], x["last"])))))
+    marked = per_doc.select("id", "text_hash", "n_words", "items", words_hit.alias("hit"))
+    firsts = F.filter("hit", lambda x, i: (i == 0) | (F.get("hit", i - 1) < x - 1))
+    lasts = F.filter("hit", lambda x, i: (i == F.size("hit") - 1) | (F.get("hit", i + 1) > x + 1))
+    hits = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+    ranged = marked.select("id", "text_hash", "n_words", F.size("hit").cast("long").alias("n_hit"), hits.alias("hits"), "items")
+    return ranged.select(F.col("id").alias(id_col), "text_hash", "n_words", "n_hit", "hits", "items")
 
 
 def remove_contamination(
@@ -148,8 +141,11 @@ def remove_contamination(
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col(f"row.`{text_col}`")
     joined = rows.join(hit, F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
-    pieces = F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(1))
-    left = F.filter(pieces, lambda _, i: ~F.exists("hits", lambda r: (r["first"] <= i) & (i <= r["last"])))
+    pieces = F.when(F.col("hits").isNotNull(), F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(1)))
+    # What stays are the words before, between and after the hits.
+    begin = lambda k: F.when(k == 0, 0).otherwise(F.get("hits", k - 1)["last"] + 1)
+    end = lambda k: F.coalesce(F.get("hits", k)["first"], F.size("pieces"))
+    left = F.flatten(F.transform(F.sequence(F.lit(0), F.size("hits")), lambda k: F.slice("pieces", begin(k) + 1, end(k) - begin(k))))
     lead = F.regexp_extract(text, "^" + _SEPARATORS, 0)
     cut = F.when(F.col("hits").isNotNull(), F.concat(lead, F.array_join(left, ""))).otherwise(text)
-    return joined.where(~F.coalesce("goes", F.lit(False))).select(*[cut.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
+    return joined.where(~F.coalesce("goes", F.lit(False))).withColumn("pieces", pieces).select(*[cut.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

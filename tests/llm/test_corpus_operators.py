@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -232,3 +233,14 @@ def test_reported_passages_equal_brute_force(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in queries.repeated_passages(spark, folder).collect()}
     want = {d: (0, 0, t) for d, t in texts.items()} | brute
     assert len(brute) > 10 and got == {d: (len(texts[d]), n, runs, hashlib.sha256(kept).hexdigest()) for d, (n, runs, kept) in want.items()}
+
+
+def test_a_text_full_of_benchmark_passages_is_cut_in_time(spark):
+    item = " ".join(f"question{i}" for i in range(10))
+    text = " ".join(f"{item} between{i} and" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, f"so {item}, {item} it ends")], "doc_id long, text string")
+    bench = spark.createDataFrame([("a", item)], "item_id string, text string")
+    begun = time.monotonic()
+    cut = {r.doc_id: r.text for r in decontamination.remove_contamination(docs, bench, max_hit_percent=100).collect()}
+    assert cut == {1: " ".join(f"between{i} and" for i in range(20_000)), 2: "so it ends"}
+    assert time.monotonic() - begun < 60
