@@ -63,9 +63,13 @@ def sweep_graph_profile(spark: SparkSession, root: str, tol: float = 0.01) -> Da
     )
 
 
-def write_sweep_report(spark: SparkSession, root: str, out: str) -> None:
-    """Writes the profile as CSV with headers into the folder ``out``."""
-    sweep_graph_profile(spark, root).write.option("header", True).csv(out)
+def write_sweep_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the profile as CSV with headers into the new folder ``out``, by default below the checkpoint folder, and
+    returns it."""
+    store = StateStore(spark, "sweep-report")
+    profile = store.keep(sweep_graph_profile(spark, root), "profile")
+    profile.write.option("header", True).csv(out or f"{store.base}/report")
+    return profile
 
 
 def random_graph_visualisation(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from graphloom_testing import assert_same_rows, run_duckdb
 
+from graphloom.operators import measures as M
 from graphloom.plans import sweeps as P
 from graphloom.plans import sweeps_sql as S
 
@@ -79,3 +80,16 @@ def test_profile_counts(spark, sweep_dir):
         else:
             assert r.density is None and r.max_rank is None
     assert prof["full"].max_rank == pytest.approx(1.0)
+
+
+def test_adjacency_of_dense_graphs_is_not_broadcast(spark, sweep_dir, tmp_path):
+    P.random_graph_sweep(spark, sweep_dir).write.parquet(f"{tmp_path}/edges")
+    rows = M.triangle_rows(spark.read.parquet(f"{tmp_path}/edges"), P.KEY)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_is_csv_with_header(spark, sweep_dir, tmp_path):
+    profile = P.write_sweep_report(spark, sweep_dir, f"{tmp_path}/report")
+    stored = spark.read.csv(f"{tmp_path}/report", header=True, schema=profile.schema)
+    assert stored.columns == profile.columns
+    assert sorted(stored.collect()) == sorted(profile.collect())
