@@ -126,3 +126,9 @@ def test_top_hubs_estimate(spark, ds):
         tenth = group.d.nlargest(10).min()
         must = top[(top.d > 0.01 * edges[g]) & (top.d > tenth)]
         assert set(must.id) <= set(got.id), g
+
+
+def test_copied_lines_are_merged_without_shuffling_text(spark):
+    edges = C.parse_edges(tiny_edge_lines(spark))
+    assert "SortAggregate" not in edges._jdf.queryExecution().executedPlan().toString()
+    assert edges.groupBy("graph_id", "line_no").count().where("count > 1").isEmpty()
