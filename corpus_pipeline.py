@@ -61,7 +61,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mixes sources to their target weights and puts documents in training order."""
-    return mixing.in_training_order(mixing.schedule_documents(docs))
+    return _recount(mixing.in_training_order(mixing.schedule_documents(docs)))
 
 
 STAGES = [

@@ -141,7 +141,7 @@ def test_mix_follows_targets_and_ramps(spark):
     got = mixed.toPandas()
     assert len(got) == len(rows) and (got.taken <= 2 * got["size"]).all()
     per = got.groupby("source", dropna=False).agg(size=("size", "sum"), all=("source_size", "first"), target=("target", "first"), taken=("taken", "sum"))
-    assert (per["size"] == per["all"]).all() and ((per.taken - per.target).abs() <= 55).all()
+    assert (per["size"] == per["all"]).all() and ((per.taken - per.target).abs() <= 0.5).all()
     assert per.target.sum() == pytest.approx(1.5 * per["size"].sum()) and (per.target <= 2 * per["size"]).all()
     assert got.sort_values("doc_id").taken.tolist() == mixing.schedule_documents(df.repartition(7)).toPandas().sort_values("doc_id").taken.tolist()
     ordered = mixing.in_training_order(mixed).toPandas()
@@ -157,7 +157,15 @@ def test_source_without_words_is_not_read(spark):
     got = {r.doc_id: r for r in mixed.collect()}
     assert got.keys() == {1, 2, 3, 4}
     assert [(got[i].target, got[i].taken, got[i].positions) for i in (2, 3)] == [(0.0, 0, [])] * 2
-    assert got[1].taken in (4, 8)
+    assert got[1].taken == 5
+
+
+def test_last_document_is_read_up_to_the_target(spark):
+    # Made-up texts: 1.5 times 6 words gives source x 5 of them, its only text once and one word more.
+    rows = [(1, "\n a b\t\tc d ", "x"), (4, "e f", None)]
+    mixed = mixing.schedule_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), ramps=((0.0, 2.0),))
+    read = mixing.in_training_order(mixed).collect()
+    assert sorted((r.doc_id, r.text) for r in read) == [(1, "\n a"), (1, "\n a b\t\tc d "), (4, "e f"), (4, "e f")]
 
 
 def test_near_duplicates_are_told_apart_by_row(spark):
