@@ -148,13 +148,13 @@ def interaction_pairs(statements: DataFrame, vocab: Vocabulary = Vocabulary()) -
     sharing an interaction; both orientations appear.  The star is built once and
     self-joined on the interaction, whose participant groups are small."""
     star = drug_star(statements, vocab)
+    # The star is a set, and so are its pairs.
     a = star.select(F.col("d").alias("d1"), F.col("d_name").alias("d1_name"), "i")
     b = star.select(F.col("d").alias("d2"), F.col("d_name").alias("d2_name"), "i")
     return (
         a.join(b, "i")
         .filter(F.col("d1") != F.col("d2"))
         .select("d1", "d1_name", "d2", "d2_name", "i")
-        .distinct()
     )
 
 
