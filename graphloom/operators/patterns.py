@@ -68,7 +68,8 @@ def match_patterns(statements: DataFrame, patterns: Sequence[Pattern]) -> DataFr
             raise ValueError(f"pattern {pat} shares no variable with the patterns before it")
         result = result.join(part, shared) if len(part.columns) > len(shared) else result.join(part, shared, "left_semi")
     assert result is not None
-    return result.distinct()
+    # Every variable is kept, so joined solutions are as distinct as those of each pattern.
+    return result
 
 
 def expand_term(term: str, prefixes: Mapping[str, str], place: int = 0) -> str:
