@@ -1,8 +1,8 @@
 """Exactly-once results from Structured Streaming through per-batch increments.
 
-A streaming job keeps whatever must be remembered across batches (keys already
-seen) in Spark's state store via ``dropDuplicates``, and each micro-batch writes
-only its own increment to ``<out>/batch=<id>``, replacing that folder.  A batch
+A streaming job tells repeats across batches apart by the keys that it keeps in Spark's
+state store (``dropDuplicates``) or, where these would be as many as the input, by the
+increments written before.  Each micro-batch writes only its own increment to ``<out>/batch=<id>``, replacing that folder.  A batch
 replayed after a failure therefore rewrites the same folder instead of adding to
 it, and the checkpoint location records which batches are done, so a restart
 neither loses nor repeats input.  The current answer is a batch aggregate over
@@ -11,7 +11,7 @@ the written increments (sums for counts, a distinct union for monotone sets).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +31,17 @@ def write_increments(
     stream: DataFrame,
     out: str,
     checkpoint: str,
-    increment: Callable[[DataFrame, int], dict[str, DataFrame]],
+    increment: Callable[[DataFrame, int], Iterable[tuple[str, DataFrame]]],
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Starts a query whose batches write ``increment(batch, id)`` parts: each named
-    DataFrame goes to ``<out>/<name>/batch=<id>`` (overwritten on replay)."""
+    DataFrame goes to ``<out>/<name>/batch=<id>`` (overwritten on replay).  A part is written
+    before the next is asked for, so a generator may read what it gave before."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for name, df in increment(batch, batch_id).items():
+            for name, df in increment(batch, batch_id):
                 df.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()

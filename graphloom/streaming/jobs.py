@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from graphloom.operators import measures as M
 from graphloom.operators import patterns as T
 from graphloom.sources import corpus as C
 from graphloom.sources import links as L
@@ -27,6 +28,7 @@ DUMP_LINES = StructType(
     [StructField("dump_file", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
 )
 _COUNT = StructType([StructField("key", StringType()), StructField("n", LongType())])
+_EDGE = StructType([StructField("graph_id", StringType()), *(StructField(c, LongType()) for c in ("line_no", "src", "dst"))])
 _REJECT = StructType(
     [
         StructField("graph_id", StringType()),
@@ -48,34 +50,25 @@ def _summed(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 # Corpus: edges per graph count each distinct (file, line) once; vertices per
-# graph count each distinct (graph, id) once.  Two queries over the same source,
-# each with one deduplication in the state store.
+# graph count each distinct (graph, id) once.  Each batch stores its parsed edges as
+# they are, and the counts tell repeats apart when they are read: remembering every
+# line in the state store takes several times the memory of the corpus.
 
 
 def start_corpus_counts(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     lines = read_stream(spark, source, EDGE_LINES, max_files_per_trigger)
-    classified = C.classify_lines(C.graph_lines(lines))
-
-    def edge_part(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        edges = batch.filter(F.col("status") == "edge")
-        return {"edges": _counts(edges, "graph_id"), "rejects": C.malformed_lines(batch)}
-
-    # Vertex sets are insensitive to repeated lines, so this query parses the
-    # lines without deduplicating them and keeps only (graph, id) in its state.
     unkeyed = lines.filter(C.is_graph_file(F.col("file_path"))).withColumnRenamed("file_path", "graph_id")
-    ends = (
-        C.classify_lines(unkeyed)
-        .filter(F.col("status") == "edge")
-        .select("graph_id", F.explode(F.array("src", "dst")).alias("id"))
-        .dropDuplicates(["graph_id", "id"])
-    )
+    text = F.when(F.col("status") != "edge", F.col("line"))
+    # Batches are filtered once they are cached: a filter on parsed columns would parse each line again.
+    parsed = C.classify_lines(unkeyed).withColumn("line", text)
 
-    return [
-        write_increments(classified, f"{out}/lines", f"{checkpoint}/lines", edge_part),
-        write_increments(ends, f"{out}/ends", f"{checkpoint}/ends", lambda b, _: {"vertices": _counts(b, "graph_id")}),
-    ]
+    def parts(batch: DataFrame, _: int) -> list[tuple[str, DataFrame]]:
+        edges = batch.filter(F.col("status") == "edge").select(*_EDGE.fieldNames())
+        return [("edges", edges), ("rejects", C.malformed_lines(batch))]
+
+    return [write_increments(parsed, f"{out}/lines", f"{checkpoint}/lines", parts)]
 
 
 def start_corpus_rejects(
@@ -86,23 +79,21 @@ def start_corpus_rejects(
     lines = read_stream(spark, source, EDGE_LINES, max_files_per_trigger)
     unkeyed = lines.filter(C.is_graph_file(F.col("file_path"))).withColumnRenamed("file_path", "graph_id")
     bad = C.malformed_lines(C.classify_lines(unkeyed)).dropDuplicates(["graph_id", "line_no"])
-    return [write_increments(bad, f"{out}/lines", f"{checkpoint}/lines", lambda b, _: {"rejects": b})]
+    return [write_increments(bad, f"{out}/lines", f"{checkpoint}/lines", lambda b, _: [("rejects", b)])]
 
 
 def current_corpus_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(graph_id, vertices, edges)`` over everything consumed so far."""
-    e = _summed(spark, f"{out}/lines", "edges").filter(F.col("n") > 0)
-    v = _summed(spark, f"{out}/ends", "vertices")
-    return e.join(v, "key", "left").select(
-        F.col("key").alias("graph_id"),
-        F.coalesce(v["n"], F.lit(0)).cast("bigint").alias("vertices"),
-        e["n"].alias("edges"),
-    )
+    edges = read_increments(spark, f"{out}/lines", "edges", _EDGE)
+    count = F.count(F.lit(1))
+    e = edges.select("graph_id", "line_no").distinct().groupBy("graph_id").agg(count.alias("edges"))
+    v = M.vertices_from_edges(edges).groupBy("graph_id").agg(count.alias("vertices"))
+    return e.join(v, "graph_id").select("graph_id", "vertices", "edges")
 
 
 def current_corpus_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined malformed lines so far, with their reason."""
-    return read_increments(spark, f"{out}/lines", "rejects", _REJECT)
+    return read_increments(spark, f"{out}/lines", "rejects", _REJECT).dropDuplicates(["graph_id", "line_no"])
 
 
 # Link dump: in-degree per destination over distinct (dump, line).
@@ -113,7 +104,7 @@ def start_link_indegree(
 ) -> list[StreamingQuery]:
     lines = read_stream(spark, source, DUMP_LINES, max_files_per_trigger).dropDuplicates(["dump_file", "line_no"])
     pairs = L.uri_pairs(lines)
-    return [write_increments(pairs, out, checkpoint, lambda b, _: {"in_degree": _counts(b, "dst_uri")})]
+    return [write_increments(pairs, out, checkpoint, lambda b, _: [("in_degree", _counts(b, "dst_uri"))])]
 
 
 def current_link_indegree(spark: SparkSession, out: str) -> DataFrame:
@@ -140,7 +131,7 @@ def start_triple_interactions(
     )
     stmts = R.parse_triples(lines).select("s", "p", "o").filter(wanted).dropDuplicates(["s", "p", "o"])
 
-    def pairs_part(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def pairs_part(batch: DataFrame, batch_id: int) -> list[tuple[str, DataFrame]]:
         takes_part = F.col("p") == vocab.ph("interactor-in")
         every = read_increments(batch.sparkSession, out, "statements", _STMT, before=batch_id).unionByName(batch)
         part = every.filter(takes_part)
@@ -157,7 +148,7 @@ def start_triple_interactions(
         scope = scope_part.unionByName(
             every.filter(~takes_part).join(scope_part.select("s").distinct(), "s", "left_semi")
         )
-        return {"statements": batch, "pairs": T.interaction_pairs(scope, vocab)}
+        return [("statements", batch), ("pairs", T.interaction_pairs(scope, vocab))]
 
     return [write_increments(stmts, out, checkpoint, pairs_part)]
 

@@ -85,3 +85,15 @@ def test_batch_replayed_after_its_second_write_failed(spark, monkeypatch):
     for q in J.start_triple_interactions(spark, source, out, ckpt, max_files_per_trigger=1):
         q.awaitTermination()
     assert_same_rows(J.current_triple_interactions(spark, out), run_duckdb(dataset("odd"), triples_sql.INTERACTION_PAIRS_SQL))
+
+
+@pytest.mark.parametrize("case", ["corpus counts"])
+def test_loads_do_not_remember_every_line(spark, case):
+    """State that grows with the input would outgrow the executors' memory."""
+    table, start, _, _ = CASES[case]
+    base = tempfile.mkdtemp(prefix="stream-state-")
+    os.makedirs(f"{base}/source")
+    shutil.copy(_split_into_files(spark, table, 1)[0], f"{base}/source/part-0.parquet")
+    for q in start(spark, f"{base}/source", f"{base}/out", f"{base}/checkpoint"):
+        q.awaitTermination()
+        assert q.recentProgress and not any(p.stateOperators for p in q.recentProgress)
