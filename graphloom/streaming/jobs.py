@@ -9,6 +9,8 @@ reads the answer so far.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,17 +131,30 @@ def start_triple_interactions(
     wanted = (F.col("p") == vocab.ph("interactor-in")) | (F.col("p") == vocab.ph("title")) | (
         (F.col("p") == T.RDF_TYPE) & (F.col("o") == vocab.ph("Drug"))
     )
-    stmts = R.parse_triples(lines).select("s", "p", "o").filter(wanted).dropDuplicates(["s", "p", "o"])
+    # Statements form a set, so copies of a line need no state of their own, and those of earlier batches are at hand.
+    # They are filtered once the batch is cached: a filter on parsed columns would parse each line again.
+    stmts = R.split_terms(lines).select("s", "p", "o")
 
-    def pairs_part(batch: DataFrame, batch_id: int) -> list[tuple[str, DataFrame]]:
+    def parts(batch: DataFrame, batch_id: int) -> Iterator[tuple[str, DataFrame]]:
         takes_part = F.col("p") == vocab.ph("interactor-in")
-        every = read_increments(batch.sparkSession, out, "statements", _STMT, before=batch_id).unionByName(batch)
+        new = batch.filter(wanted).distinct()
+        if batch_id:
+            earlier = read_increments(batch.sparkSession, out, "statements", _STMT, before=batch_id)
+            new = new.join(earlier, ["s", "p", "o"], "left_anti")
+        yield "statements", new
+        # Batches are planned without adaptive execution.  The stored statements are joined in the
+        # caller's session, which has it and splits drugs with very many interactions.
+        every = read_increments(spark, out, "statements", _STMT, before=batch_id + 1)
+        if not batch_id:
+            yield "pairs", T.interaction_pairs(every, vocab)
+            return
+        new = spark.read.schema(_STMT).parquet(f"{out}/statements/batch={batch_id}")
         part = every.filter(takes_part)
         # Interactions touched by this batch: new participations, and the
         # interactions of drugs whose type or title just arrived.
-        new_drugs = batch.filter(~takes_part).select("s").distinct()
+        new_drugs = new.filter(~takes_part).select("s").distinct()
         touched = (
-            batch.filter(takes_part)
+            new.filter(takes_part)
             .select("o")
             .unionByName(part.join(new_drugs, "s", "left_semi").select("o"))
             .distinct()
@@ -148,9 +163,9 @@ def start_triple_interactions(
         scope = scope_part.unionByName(
             every.filter(~takes_part).join(scope_part.select("s").distinct(), "s", "left_semi")
         )
-        return [("statements", batch), ("pairs", T.interaction_pairs(scope, vocab))]
+        yield "pairs", T.interaction_pairs(scope, vocab)
 
-    return [write_increments(stmts, out, checkpoint, pairs_part)]
+    return [write_increments(stmts, out, checkpoint, parts)]
 
 
 def current_triple_interactions(spark: SparkSession, out: str) -> DataFrame:

@@ -87,7 +87,7 @@ def test_batch_replayed_after_its_second_write_failed(spark, monkeypatch):
     assert_same_rows(J.current_triple_interactions(spark, out), run_duckdb(dataset("odd"), triples_sql.INTERACTION_PAIRS_SQL))
 
 
-@pytest.mark.parametrize("case", ["corpus counts"])
+@pytest.mark.parametrize("case", ["corpus counts", "drug interactions"])
 def test_loads_do_not_remember_every_line(spark, case):
     """State that grows with the input would outgrow the executors' memory."""
     table, start, _, _ = CASES[case]
