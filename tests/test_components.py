@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from graphloom.operators import components
 from graphloom.operators.components import connected_components
 from graphloom.plans import corpus as P
 
@@ -37,3 +38,13 @@ def test_every_vertex_has_a_part(spark, small_dir):
     edges = [(e.graph_id, e.src, e.dst) for e in P.corpus_edges(spark, small_dir).select("graph_id", "src", "dst").collect()]
     assert {(x.graph_id, x.id): x.component for x in found} == _least_reachable(edges)
     assert sum(1 / x.size for x in found) - len({(x.graph_id, x.component) for x in found}) < 1e-6
+
+
+def test_small_graphs_are_split_without_rounds(spark, monkeypatch):
+    """Graphs that fit one block need no Spark job a round; larger ones get the same parts from the rounds."""
+    edges = [("path", i, i + 1) for i in range(40)] + [("two", 5, 4), ("two", 9, 8), ("two", 8, 5), ("two", -1, -3), ("two", 7, 7), ("two", 4, 5)]
+    df = spark.createDataFrame(edges, "g string, src long, dst long")
+    want = {("path", i, 0) for i in range(41)} | {("two", i, 4) for i in (4, 5, 8, 9)} | {("two", -1, -3), ("two", -3, -3), ("two", 7, 7)}
+    assert sorted(map(tuple, components.graph_parts(df, ["g"], block_pairs=3).collect())) == sorted(want)
+    monkeypatch.setattr(components, "connected_components", None)
+    assert sorted(map(tuple, components.graph_parts(df, ["g"]).collect())) == sorted(want)
