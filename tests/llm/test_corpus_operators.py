@@ -168,6 +168,12 @@ def test_last_document_is_read_up_to_the_target(spark):
     assert sorted((r.doc_id, r.text) for r in read) == [(1, "\n a"), (1, "\n a b\t\tc d "), (4, "e f"), (4, "e f")]
 
 
+def test_mix_shuffles_texts_to_their_blocks_only(spark):
+    df = spark.createDataFrame([(i, _words(i, 20), "ab"[i % 2]) for i in range(50)], "doc_id long, text string, source string")
+    plan = mixing.schedule_documents(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+
+
 def test_near_duplicates_are_told_apart_by_row(spark):
     texts = [_words(i, 80, 9000) for i in range(5)]
     rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[3]), (9, texts[4]), (8, texts[4]), (8, texts[4])]
