@@ -41,6 +41,15 @@ def test_delta_ranks_agree_in_both_forms(spark):
     assert one == pytest.approx(loop)
 
 
+def test_a_round_shuffles_only_what_is_sent(spark):
+    edges = PR._dealt(spark.createDataFrame([(1, 1, 2, 0.5), (1, 1, 3, 0.5), (1, 2, 1, 1.0)], "graph int, src long, dst long, w double"), "graph", "src")
+    ranks = PR._dealt(spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0)], "graph int, id long, rank double"), "graph", "id")
+    received = PR._received(edges, ranks, "rank")
+    # Cached tables print how they were dealt, under another name.
+    assert received._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert {r.id: r.recv for r in received.collect()} == {1: 2.0, 2: 0.5, 3: 0.5}
+
+
 def test_edge_tables_and_lists_read_back(spark, tmp_path):
     raw = [("c/x.txt", 1, "1 2"), ("c/x.txt", 2, "bad"), ("c/y.txt", 1, "3\t4"), ("c/y.txt", 2, "# note")]
     lines = spark.createDataFrame(raw, "file_path string, line_no long, line string")
