@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from graphloom_testing import assert_same_rows, dataset, run_duckdb
 from pyspark.sql import functions as F
 
+from graphloom.operators import block_triangles
 from graphloom.operators import measures as M
 from graphloom.plans import corpus as P
 from graphloom.plans import corpus_sql as S
@@ -90,6 +92,19 @@ def test_neighbourhood_path(spark):
     assert {(r.nbr, r.dist) for r in got} == {(2, 1), (3, 2), (4, 3)}
 
 
+@pytest.mark.parametrize("pairs_at_once", [3, 1 << 21])
+def test_triangles_of_blocks_agree_with_joins(spark, monkeypatch, pairs_at_once):
+    rng = np.random.default_rng(5)
+    ends = [(g, int(a), int(b)) for g in "ab" for a, b in rng.integers(0, 25, (150, 2))] + [("a", 77, 77)]
+    edges = spark.createDataFrame(ends, "graph_id string, src long, dst long")
+    joined = {tuple(r) for r in M.triangles(edges, block_edges=0).collect()}
+    assert {tuple(r) for r in M.triangles(edges, block_edges=150).collect()} == joined
+    monkeypatch.setattr(block_triangles, "_PAIRS", pairs_at_once)
+    ids, places = np.unique([e[1:] for e in ends if e[0] == "a"], return_inverse=True)
+    counts = block_triangles.count_triangles(len(ids), *places.reshape(-1, 2).T)
+    assert {("a", int(i), int(n)) for i, n in zip(ids, counts)} == {row for row in joined if row[0] == "a"}
+
+
 def test_triangles_independent_of_partitioning(spark):
     edges = C.edge_pairs(C.parse_edges(spark.read.parquet(dataset("sf0.001") + "/edge_lines.parquet")))
     a = M.triangle_total(edges).collect()
