@@ -41,6 +41,14 @@ def test_delta_ranks_agree_in_both_forms(spark):
     assert one == pytest.approx(loop)
 
 
+def test_ranks_are_the_sum_of_changes(spark):
+    w = PR._dealt(spark.createDataFrame([(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 3, 1.0)], "graph int, src long, dst long, w double"), "graph", "src")
+    start = spark.createDataFrame([(1, i, 1.0) for i in range(1, 4)], "graph int, id long, delta double")
+    # Changes are written and added up several times on the way.
+    ranks = {r.id: r["rank"] for r in PR._sum_changes(w, start, 0.5, 0.01, cut_every=2).collect()}
+    assert ranks == pytest.approx({1: 1.0, 2: 1.5, 3: 3.5}, rel=0.02)
+
+
 def test_a_round_shuffles_only_what_is_sent(spark):
     edges = PR._dealt(spark.createDataFrame([(1, 1, 2, 0.5), (1, 1, 3, 0.5), (1, 2, 1, 1.0)], "graph int, src long, dst long, w double"), "graph", "src")
     ranks = PR._dealt(spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0)], "graph int, id long, rank double"), "graph", "id")
